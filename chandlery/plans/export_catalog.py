@@ -265,23 +265,28 @@ STOCK_MOVEMENT_COLUMNS = (
 )
 
 
-def typed_stock_movements(file_lines: DataFrame) -> DataFrame:
-    """Split and cast stock movement lines by position, keeping validity:
-    ``file_name, line_no, line, well_formed`` plus the typed columns. A line
+def stock_movement_columns(fields: F.Column) -> tuple[F.Column, list]:
+    """Validity flag and typed columns of one split stock movement line. A line
     is well formed with exactly as many fields as the layout and every
     non-null value of the right shape and range."""
-    d = data_lines(file_lines)
-    f = F.col("fields")
-    ok = F.size(f) == len(STOCK_MOVEMENT_COLUMNS)
+    ok = F.size(fields) == len(STOCK_MOVEMENT_COLUMNS)
     typed = []
     for i, (name, spark_type, shape) in enumerate(STOCK_MOVEMENT_COLUMNS):
-        raw = F.get(f, i)
+        raw = F.get(fields, i)
         if spark_type == "string":
             typed.append(raw.alias(name))
             continue
-        value = (raw).try_cast(spark_type)
+        value = raw.try_cast(spark_type)
         ok = ok & (raw.isNull() | (raw.rlike(shape) & value.isNotNull()))
         typed.append(value.alias(name))
+    return ok, typed
+
+
+def typed_stock_movements(file_lines: DataFrame) -> DataFrame:
+    """Split and cast stock movement lines by position, keeping validity:
+    ``file_name, line_no, line, well_formed`` plus the typed columns."""
+    d = data_lines(file_lines)
+    ok, typed = stock_movement_columns(F.col("fields"))
     return d.select("file_name", "line_no", "line", ok.alias("well_formed"), *typed)
 
 

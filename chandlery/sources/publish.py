@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 MARKERS = "_published"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -35,7 +35,7 @@ def new_version() -> str:
 
 def published_versions(spark: SparkSession, target: str) -> list[str]:
     """Versions with a marker, oldest first."""
-    p, fs = _fs(spark, f"{target.rstrip('/')}/{MARKERS}")
+    p, fs = filesystem(spark, f"{target.rstrip('/')}/{MARKERS}")
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
@@ -61,7 +61,7 @@ def read_published(spark: SparkSession, target: str, table: str) -> DataFrame:
 
 def publish(spark: SparkSession, target: str, version: str) -> None:
     """Publish a fully written version by creating its marker (no overwrite)."""
-    p, fs = _fs(spark, f"{target.rstrip('/')}/{MARKERS}/{version}")
+    p, fs = filesystem(spark, f"{target.rstrip('/')}/{MARKERS}/{version}")
     fs.create(p, False).close()
 
 
@@ -69,7 +69,7 @@ def discard(spark: SparkSession, target: str, version: str) -> None:
     """Remove an unpublished version folder written by the current run."""
     if version in published_versions(spark, target):
         raise ValueError(f"version {version} is published")
-    p, fs = _fs(spark, version_path(target, version))
+    p, fs = filesystem(spark, version_path(target, version))
     if fs.exists(p):
         fs.delete(p, True)
 
