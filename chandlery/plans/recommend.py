@@ -243,3 +243,21 @@ SIMILAR_PRODUCTS_ALL_ANCHORS_SQL = (
     + """SELECT r.anchor_id, r.rank, r.product_id, p.name AS product_name, r.cosine
 FROM ranked r JOIN products p ON p.id = r.product_id WHERE r.rank <= 5"""
 )
+
+
+def approx_item_similarity(pairs: DataFrame, products: DataFrame, top: int = 5, sketch_width: int = 1024) -> DataFrame:
+    """Approximate top neighbours of every sold product from buyer sketches,
+    for catalogs and customer bases too large for exact all-pairs cosine:
+    ``anchor_id, rank, product_id, product_name, cosine`` (estimated)."""
+    from chandlery.operators.similarity import approx_item_neighbours
+
+    near = approx_item_neighbours(pairs, top=top, sketch_width=sketch_width)
+    names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    return near.select(
+        F.col("item").alias("anchor_id"), "rank", F.col("other").alias("product_id"), F.col("score").alias("cosine")
+    ).join(names, "product_id", "left").select("anchor_id", "rank", "product_id", "product_name", "cosine")
+
+
+def approx_item_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs, t = _pairs(spark, data_dir)
+    return approx_item_similarity(pairs.checkpoint(eager=True), t.products)

@@ -130,3 +130,31 @@ def test_cosine_ignores_repeat_purchases(spark):
     for (x, y), c in a.items():
         assert a[(y, x)] == c
         assert c == pytest.approx(1 / math.sqrt(2 * 2))
+
+
+def test_approx_neighbours_accuracy_against_exact(spark):
+    """Held-out accuracy on the regular tables: the sketch neighbours must
+    recover most exact top-5 neighbours, with small cosine error."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from chandlery.plans import recommend
+    from chandlery.sources.tables import Tables
+    from conftest import data_root
+
+    t = Tables(spark, os.path.join(data_root(), "sf0.01"))
+    pairs = recommend.customer_product_interactions(t.store_orders, t.order_items, t.product_variants).cache()
+    approx = recommend.approx_item_similarity(pairs, t.products).cache()
+    exact_top = recommend.similar_products_all_anchors(pairs, t.products).select("anchor_id", "product_id")
+    recall = approx.join(exact_top, ["anchor_id", "product_id"], "inner").count() / exact_top.count()
+    cos = recommend.item_cosine_similarity(pairs).select(
+        F.col("product_a").alias("anchor_id"), F.col("product_b").alias("product_id"), F.col("cosine").alias("exact")
+    )
+    err = (
+        approx.join(cos, ["anchor_id", "product_id"], "left")
+        .fillna(0.0, ["exact"])
+        .agg(F.avg(F.abs(F.col("cosine") - F.col("exact")))).first()[0]
+    )
+    assert recall >= 0.7
+    assert err <= 0.06
