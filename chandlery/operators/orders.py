@@ -34,11 +34,16 @@ def latest_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 
 def distinct_lines(items: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per order line id. Lines equal in id are copies, so grouping on
-    (order_id, id) is the same reduction and leaves the result clustered by
-    ``order_id`` for the join to the order header."""
+    """One row per order line id.
+
+    Lines equal in id are copies, so grouping on (order_id, id) is the same
+    reduction. The lines are hash-partitioned on ``order_id`` first: that one
+    exchange satisfies both this grouping and a later join to the order
+    header on ``order_id``, so the largest table is shuffled once, whether the
+    orders side is broadcast or sort-merge joined.
+    """
     cols = _unique(["id", "order_id", *(columns or items.columns)])
-    return items.select(*cols).dropDuplicates(["order_id", "id"])
+    return items.select(*cols).repartition("order_id").dropDuplicates(["order_id", "id"])
 
 
 def order_lines(

@@ -64,3 +64,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under the checkpoint location where jobs write their own tables."""
     return checkpoint_dir(spark).rstrip("/") + "/chandlery"
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Folder of one job's own tables for one input (keyed by a digest of the
+    input path, so runs over different inputs never mix)."""
+    import hashlib
+
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/{digest}"

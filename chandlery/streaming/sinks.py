@@ -11,13 +11,12 @@ reads the previous committed version, adds its deltas and writes the next.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.session import output_root
+from chandlery.session import job_folder
 from chandlery.sources.publish import filesystem
 
 COMMITS = "_committed"
@@ -25,8 +24,7 @@ COMMITS = "_committed"
 
 def stream_root(spark: SparkSession, job: str, source: str) -> str:
     """Folder of one streaming job over one source (sink tables and checkpoint)."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{output_root(spark)}/streams/{job}/{digest}"
+    return job_folder(spark, f"streams/{job}", source)
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
