@@ -19,6 +19,7 @@ from chandlery.operators.orders import (
     with_variant_product,
 )
 from chandlery.plans.sql_common import DISTINCT_LINES, LATEST_ORDERS
+from chandlery.session import job_folder
 from chandlery.sources.tables import Tables
 
 MONEY = "decimal(22,2)"
@@ -203,7 +204,8 @@ def loyal_category_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loyal_customers_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    loyal, _mix = loyal_customers_report(Tables(spark, data_dir))
+    out = job_folder(spark, "loyal_customers_report", data_dir)
+    loyal, _mix = loyal_customers_report(Tables(spark, data_dir), output_dir=out)
     return loyal
 
 

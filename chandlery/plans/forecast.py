@@ -21,6 +21,7 @@ from chandlery.functions.dates import month_from_label, month_label, month_start
 from chandlery.operators.calendar import month_sequence
 from chandlery.operators.orders import order_lines, with_product, with_variant_product
 from chandlery.plans.sql_common import DISTINCT_LINES, LATEST_ORDERS
+from chandlery.session import job_folder
 from chandlery.sources.tables import Tables
 
 TEST_MONTHS = ("2026-01", "2026-02", "2026-03")
@@ -191,9 +192,11 @@ def product_demand_forecast(
     window: int = WINDOW,
     end_month: str = END_MONTH,
     history_start: str = HISTORY_START,
+    output_dir: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The demand study of one name: its recent series with the test-month
-    forecasts, and the score (as ``forecast_summary``)."""
+    forecasts, and the score (as ``forecast_summary``); with ``output_dir``
+    both are written there as Parquet."""
     require_product_name(products, product_name)
     series = with_trailing_mean(monthly_units(orders, items, variants, products, end_month, product_name), window)
     is_test = F.col("month").isin(list(test_months))
@@ -210,6 +213,9 @@ def product_demand_forecast(
         .orderBy("month")
     )
     summary = forecast_summary(orders, items, variants, products, product_name, test_months, window, end_month)
+    if output_dir:
+        rows.write.mode("overwrite").parquet(f"{output_dir}/series")
+        summary.write.mode("overwrite").parquet(f"{output_dir}/score")
     return rows, summary
 
 
@@ -280,7 +286,8 @@ def forecast_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _summary_row = product_demand_forecast(*_t(spark, data_dir), DEFAULT_PRODUCT)
+    out = job_folder(spark, "product_demand_forecast", data_dir)
+    rows, _summary_row = product_demand_forecast(*_t(spark, data_dir), DEFAULT_PRODUCT, output_dir=out)
     return rows
 
 

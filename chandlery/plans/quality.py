@@ -17,6 +17,8 @@ from chandlery.functions.dates import month_label
 from chandlery.operators.orders import distinct_lines, latest_orders
 from chandlery.operators.quantiles import approx_quartiles, exact_quantiles, iqr_fences
 from chandlery.plans.sql_common import DISTINCT_LINES, LATEST_ORDERS
+from chandlery.session import job_folder
+from chandlery.sources.publish import write_csv_quoted
 from chandlery.sources.tables import ERP_TABLES, Tables
 
 MONEY_COLUMNS = ("subtotal", "discount_amount", "total")
@@ -185,9 +187,7 @@ def orders_quality_diagnosis(orders: DataFrame, as_of: dt.datetime, output_dir:
         "created_differs",
     )
     if output_dir:
-        row.coalesce(1).write.mode("overwrite").option("header", True).option("quoteAll", True).csv(
-            f"{output_dir}/orders_quality_diagnosis"
-        )
+        write_csv_quoted(row.coalesce(1), f"{output_dir}/orders_quality_diagnosis")
     return row
 
 
@@ -284,7 +284,8 @@ def salesperson_coverage_by_channel_job(spark: SparkSession, data_dir: str) -> D
 
 
 def orders_quality_diagnosis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders_quality_diagnosis(Tables(spark, data_dir).store_orders, DEFAULT_AS_OF)
+    out = job_folder(spark, "orders_quality_diagnosis", data_dir)
+    return orders_quality_diagnosis(Tables(spark, data_dir).store_orders, DEFAULT_AS_OF, output_dir=out)
 
 
 def approx_monthly_distinct_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:

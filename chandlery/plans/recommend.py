@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chandlery.operators.orders import order_lines, with_variant_product
 from chandlery.operators.similarity import item_cosine
 from chandlery.plans.sql_common import DISTINCT_LINES, LATEST_ORDERS
+from chandlery.session import job_folder
 from chandlery.sources.tables import Tables
 
 
@@ -138,13 +139,24 @@ def similar_products_all_anchors(pairs: DataFrame, products: DataFrame, top: int
 
 
 def similar_products_report(
-    orders: DataFrame, items: DataFrame, variants: DataFrame, products: DataFrame, product_name: str, top: int = 5
+    orders: DataFrame,
+    items: DataFrame,
+    variants: DataFrame,
+    products: DataFrame,
+    product_name: str,
+    top: int = 5,
+    output_dir: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The recommendation study: matrix shape and density, and the anchor's
     most similar products. The purchase pairs are checkpointed once (to the
-    shared checkpoint folder) and read by both results."""
+    shared checkpoint folder) and read by both results; with ``output_dir``
+    both are written there as Parquet."""
     pairs = customer_product_interactions(orders, items, variants).checkpoint(eager=True)
-    return similar_products(pairs, products, product_name, top), interaction_density(pairs)
+    ranked, density = similar_products(pairs, products, product_name, top), interaction_density(pairs)
+    if output_dir:
+        density.write.mode("overwrite").parquet(f"{output_dir}/interaction_density")
+        ranked.write.mode("overwrite").parquet(f"{output_dir}/similar_products")
+    return ranked, density
 
 
 # ---------------------------------------------------------------- jobs
@@ -184,7 +196,12 @@ def similar_products_all_anchors_job(spark: SparkSession, data_dir: str) -> Data
 def similar_products_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     ranked, _density = similar_products_report(
-        t.store_orders, t.order_items, t.product_variants, t.products, DEFAULT_ANCHOR
+        t.store_orders,
+        t.order_items,
+        t.product_variants,
+        t.products,
+        DEFAULT_ANCHOR,
+        output_dir=job_folder(spark, "similar_products_report", data_dir),
     )
     return ranked
 

@@ -16,6 +16,7 @@ from chandlery.plans.forecast import DEFAULT_PRODUCT, product_demand_forecast
 from chandlery.plans.recommend import DEFAULT_ANCHOR, customer_product_interactions, similar_products
 from chandlery.plans.sales import category_sales, monthly_revenue_by_channel, return_loss_by_product, sales_kpis
 from chandlery.plans.weekday import weekday_sales
+from chandlery.session import job_folder
 from chandlery.sources.publish import write_json_document
 from chandlery.sources.tables import Tables
 
@@ -141,4 +142,5 @@ def sales_dashboard_report(t: Tables, output_path: str | None = None, **names) -
 
 
 def sales_dashboard_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_dashboard_report(Tables(spark, data_dir))
+    out = job_folder(spark, "sales_dashboard_report", data_dir)
+    return sales_dashboard_report(Tables(spark, data_dir), output_path=f"{out}/document")

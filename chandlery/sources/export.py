@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.functions.text import is_blank, split_csv_fields
@@ -110,3 +110,27 @@ def load_dry_run(lines: DataFrame, required: Sequence[str] | None = None) -> Dat
         F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
     )
     return listing.unionByName(total)
+
+
+def read_csv_folder(spark, folder: str) -> DataFrame:
+    """Read a folder of exported CSV files (extension in any case, not
+    recursive) into the line layout the export jobs use:
+    ``file_name, line_no, line`` with lines numbered from 1.
+
+    Each file is read whole by one task (a line number needs the file's start),
+    so an export split into many moderate files reads in parallel. Line ends
+    may be LF or CRLF.
+    """
+    pattern = folder.rstrip("/") + "/*.[cC][sS][vV]"
+    files = spark.read.text(pattern, wholetext=True).select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+        F.split(F.regexp_replace(F.col("value"), "\r\n", "\n"), "\n", -1).alias("lines"),
+    )
+    numbered = files.select("file_name", F.posexplode("lines").alias("pos", "line"))
+    # A final line break leaves one empty trailing element, which is not a line.
+    last = F.max("pos").over(Window.partitionBy("file_name"))
+    return (
+        numbered.withColumn("_last", last)
+        .where(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
+        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    )
