@@ -33,17 +33,21 @@ def latest_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> Da
     return ranked.where(F.col("_version") == 1).select(*cols)
 
 
-def distinct_lines(items: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per order line id.
+def distinct_lines(items: DataFrame, columns: Sequence[str] | None = None, by: str = "order_id") -> DataFrame:
+    """One row per order line id, clustered for the join that follows.
 
     Lines equal in id are copies, so grouping on (order_id, id) is the same
-    reduction. The lines are hash-partitioned on ``order_id`` first: that one
-    exchange satisfies both this grouping and a later join to the order
-    header on ``order_id``, so the largest table is shuffled once, whether the
-    orders side is broadcast or sort-merge joined.
+    reduction. With ``by="order_id"`` the lines are hash-partitioned on
+    ``order_id`` first: that one exchange satisfies both this grouping and a
+    later join to the order header, so the largest table is shuffled once,
+    whether the orders side is broadcast or sort-merge joined. With
+    ``by="id"`` the reduction groups on the line id (map-side combined),
+    ready for joins by line id such as returns.
     """
     cols = _unique(["id", "order_id", *(columns or items.columns)])
-    return items.select(*cols).repartition("order_id").dropDuplicates(["order_id", "id"])
+    if by == "id":
+        return items.select(*cols).dropDuplicates(["id"])
+    return items.select(*cols).repartition(by).dropDuplicates([by, "id"])
 
 
 def order_lines(

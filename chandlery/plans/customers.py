@@ -167,14 +167,21 @@ def customer_profit_top(
     orders: DataFrame, items: DataFrame, variants: DataFrame, customers: DataFrame, top: int = 10
 ) -> DataFrame:
     """The ``top`` customers by gross profit, with their legal names attached
-    after the ranking (so the name lookup touches ``top`` rows only)."""
+    after the ranking. The ranking has at most ``top`` rows, so it is
+    broadcast into the customers scan and only their rows are read back; the
+    customers table is never shuffled."""
     ranked = (
         customer_profit(orders, items, variants)
         .select("customer_id", "profit")
         .orderBy(F.col("profit").desc(), F.col("customer_id").asc())
         .limit(top)
     )
-    names = customers.select(F.col("id").alias("customer_id"), "legal_name").dropDuplicates(["customer_id"])
+    names = (
+        customers.select(F.col("id").alias("customer_id"), "legal_name")
+        .join(F.broadcast(ranked.select("customer_id")), "customer_id", "left_semi")
+        .groupBy("customer_id")
+        .agg(F.min("legal_name").alias("legal_name"))
+    )
     w = Window.orderBy(F.col("profit").desc(), F.col("customer_id").asc())
     return ranked.join(names, "customer_id", "left").select(
         F.row_number().over(w).cast("int").alias("rank"), "customer_id", "legal_name", "profit"

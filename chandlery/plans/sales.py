@@ -136,7 +136,7 @@ def return_loss_by_product(
     r = return_items.select(
         F.col("order_item_id"), (F.col("quantity") * F.col("unit_refund_amount")).alias("loss")
     )
-    lines = distinct_lines(items, ["product_variant_id"]).select(
+    lines = distinct_lines(items, ["product_variant_id"], by="id").select(
         F.col("id").alias("order_item_id"), "product_variant_id"
     )
     named = with_product(with_variant_product(r.join(lines, "order_item_id", "inner"), variants), products, ["name"])
@@ -159,7 +159,7 @@ def net_revenue_after_returns(orders: DataFrame, items: DataFrame, return_items:
     the month their order was placed."""
     o = latest_orders(orders, ["total", "placed_at"]).withColumn("month", month_label("placed_at"))
     gross = o.groupBy("month").agg(F.sum("total").alias("gross"))
-    lines = distinct_lines(items, []).select(F.col("id").alias("order_item_id"), "order_id")
+    lines = distinct_lines(items, [], by="id").select(F.col("id").alias("order_item_id"), "order_id")
     refunds = return_items.select("order_item_id", (F.col("quantity") * F.col("unit_refund_amount")).alias("value"))
     returned = (
         refunds.join(lines, "order_item_id", "inner")

@@ -42,10 +42,14 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def data_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFrame:
     """Non-blank lines after each file's header, split into ``fields``, with
-    the header's ``columns`` beside them."""
+    the header's ``columns`` beside them.
+
+    One file may hold most lines, so the lines are never partitioned by file:
+    the header table (one short row per file of the export) is broadcast.
+    """
     h = file_headers if file_headers is not None else headers(lines)
     return (
-        lines.join(h, "file_name", "inner")
+        lines.join(F.broadcast(h), "file_name", "inner")
         .where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line")))
         .select(
             "file_name",
