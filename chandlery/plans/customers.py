@@ -136,12 +136,13 @@ def loyal_customers_report(
 ) -> tuple[DataFrame, DataFrame]:
     """The loyalty study: the ranked loyal customers and their category mix.
 
-    The ranking is materialised once (it is tiny) and reused by the mix, so
-    the ticket and diversity aggregations run a single time. With
+    The ranking is materialised once (it is tiny, and checkpointed to the
+    shared folder) and reused by the mix, so the ticket and diversity
+    aggregations run a single time. With
     ``output_dir`` both results are written there as Parquet.
     """
     loyal = loyal_customers(t.store_orders, t.order_items, t.product_variants, t.products, min_diversity, top)
-    loyal = loyal.cache()
+    loyal = loyal.checkpoint(eager=True)
     mix = loyal_category_mix_from(loyal, t.store_orders, t.order_items, t.product_variants, t.products, t.categories)
     if output_dir:
         loyal.write.mode("overwrite").parquet(f"{output_dir}/loyal_customers")

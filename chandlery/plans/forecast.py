@@ -214,6 +214,7 @@ def product_demand_forecast(
     )
     summary = forecast_summary(orders, items, variants, products, product_name, test_months, window, end_month)
     if output_dir:
+        rows = rows.checkpoint(eager=True)
         rows.write.mode("overwrite").parquet(f"{output_dir}/series")
         summary.write.mode("overwrite").parquet(f"{output_dir}/score")
     return rows, summary

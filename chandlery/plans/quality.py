@@ -187,6 +187,7 @@ def orders_quality_diagnosis(orders: DataFrame, as_of: dt.datetime, output_dir:
         "created_differs",
     )
     if output_dir:
+        row = row.checkpoint(eager=True)
         write_csv_quoted(row.coalesce(1), f"{output_dir}/orders_quality_diagnosis")
     return row
 

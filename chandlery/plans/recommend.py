@@ -154,6 +154,7 @@ def similar_products_report(
     pairs = customer_product_interactions(orders, items, variants).checkpoint(eager=True)
     ranked, density = similar_products(pairs, products, product_name, top), interaction_density(pairs)
     if output_dir:
+        ranked = ranked.checkpoint(eager=True)
         density.write.mode("overwrite").parquet(f"{output_dir}/interaction_density")
         ranked.write.mode("overwrite").parquet(f"{output_dir}/similar_products")
     return ranked, density

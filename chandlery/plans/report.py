@@ -137,6 +137,8 @@ def sales_dashboard_report(t: Tables, output_path: str | None = None, **names) -
     written there as JSON (UTF-8, nulls kept)."""
     doc = dashboard_sections(t, **names)
     if output_path:
+        # One row: materialise it once, then write and return the same data.
+        doc = doc.checkpoint(eager=True)
         write_json_document(doc.coalesce(1), output_path)
     return doc
 
