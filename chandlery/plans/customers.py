@@ -292,3 +292,33 @@ SELECT CAST(row_number() OVER (ORDER BY p.profit DESC, p.customer_id) AS INTEGER
        c.legal_name, CAST(p.profit AS DECIMAL(24,2)) AS profit
 FROM p LEFT JOIN customers c ON c.id = p.customer_id
 """
+
+
+def customer_recency_frequency(orders: DataFrame, as_of) -> DataFrame:
+    """Per customer with an order placed on or before ``as_of``: date of the
+    last order, days from it to ``as_of``, order count and revenue (latest
+    version of each order, all statuses). The basis of a recency/frequency
+    segmentation of the customer base."""
+    ts = F.lit(as_of).cast("timestamp_ntz")
+    o = latest_orders(orders, ["customer_id", "total", "placed_at"]).where(F.col("placed_at") <= ts)
+    return o.groupBy("customer_id").agg(
+        F.to_date(F.max("placed_at")).alias("last_order_date"),
+        F.datediff(F.to_date(ts), F.to_date(F.max("placed_at"))).alias("recency_days"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("total").cast(MONEY).alias("revenue"),
+    )
+
+
+def customer_recency_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    import datetime as dt
+
+    return customer_recency_frequency(Tables(spark, data_dir).store_orders, dt.datetime(2025, 12, 31, 23, 59, 59))
+
+
+CUSTOMER_RECENCY_FREQUENCY_SQL = f"""
+WITH {LATEST_ORDERS}
+SELECT customer_id, CAST(max(placed_at) AS DATE) AS last_order_date,
+       CAST(DATE '2025-12-31' - CAST(max(placed_at) AS DATE) AS INTEGER) AS recency_days,
+       count(*) AS orders, CAST(sum(total) AS DECIMAL(22,2)) AS revenue
+FROM o WHERE placed_at <= TIMESTAMP '2025-12-31 23:59:59' GROUP BY customer_id
+"""

@@ -383,3 +383,54 @@ FROM l JOIN o ON o.id = l.order_id JOIN product_variants v ON v.id = l.product_v
 JOIN products p ON p.id = v.product_id
 WHERE p.name = 'Bateria Marítima 146'
 """
+
+
+def seasonal_naive_forecast(
+    orders: DataFrame,
+    items: DataFrame,
+    variants: DataFrame,
+    products: DataFrame,
+    test_months: Sequence[str] = TEST_MONTHS,
+    window: int = WINDOW,
+    end_month: str = END_MONTH,
+    season: int = 12,
+) -> DataFrame:
+    """The moving-average forecast beside a seasonal naive one (the actual
+    units ``season`` months earlier, null before the series start) for every
+    product name and test month, with both absolute errors. The series has no
+    gaps, so the seasonal value is a ``lag`` of ``season`` rows."""
+    series = with_trailing_mean(monthly_units(orders, items, variants, products, end_month), window)
+    w = Window.partitionBy("product_name").orderBy("month_date")
+    series = series.withColumn("seasonal", F.lag(F.col("units").cast("double"), season).over(w))
+    names = series.select("product_name").distinct()
+    grid = names.select("product_name", F.explode(F.array(*[F.lit(m) for m in test_months])).alias("month"))
+    s = series.select("product_name", month_label("month_date").alias("month"), "units", "forecast", "seasonal")
+    actual = F.coalesce("units", F.lit(0))
+    return grid.join(s, ["product_name", "month"], "left").select(
+        "product_name",
+        "month",
+        actual.cast("bigint").alias("actual"),
+        F.col("forecast").alias("moving_average"),
+        F.col("seasonal").alias("seasonal_naive"),
+        F.abs(F.col("forecast") - actual).alias("moving_average_error"),
+        F.abs(F.col("seasonal") - actual).alias("seasonal_naive_error"),
+    )
+
+
+def seasonal_naive_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonal_naive_forecast(*_t(spark, data_dir))
+
+
+SEASONAL_NAIVE_FORECAST_SQL = (
+    _SERIES.format(name_filter="")
+    + """,
+sn AS (SELECT product_name, month, units, forecast,
+              lag(CAST(units AS DOUBLE), 12) OVER (PARTITION BY product_name ORDER BY m) AS seasonal FROM fc),
+names AS (SELECT DISTINCT product_name FROM series),
+tm AS (SELECT unnest(['2026-01', '2026-02', '2026-03']) AS month)
+SELECT n.product_name, tm.month, CAST(coalesce(sn.units, 0) AS BIGINT) AS actual, sn.forecast AS moving_average,
+       sn.seasonal AS seasonal_naive, abs(sn.forecast - coalesce(sn.units, 0)) AS moving_average_error,
+       abs(sn.seasonal - coalesce(sn.units, 0)) AS seasonal_naive_error
+FROM names n CROSS JOIN tm LEFT JOIN sn ON sn.product_name = n.product_name AND sn.month = tm.month
+"""
+)

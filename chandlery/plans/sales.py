@@ -300,3 +300,85 @@ SELECT g.month, CAST(g.gross AS DECIMAL(22,2)) AS gross, CAST(coalesce(r.returne
        CAST(g.gross - coalesce(r.returned, 0) AS DECIMAL(23,2)) AS net
 FROM g LEFT JOIN r USING (month)
 """
+
+
+def payment_method_mix(payments: DataFrame) -> DataFrame:
+    """Approved payments per month of payment and method: count and amount.
+    Payments without a payment time (pending, refused) are left out."""
+    approved = payments.where((F.col("status") == "approved") & F.col("paid_at").isNotNull())
+    return approved.groupBy(month_label("paid_at").alias("month"), "method").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY).alias("amount")
+    )
+
+
+def category_return_rate(
+    orders: DataFrame, items: DataFrame, return_items: DataFrame, variants: DataFrame, products: DataFrame,
+    categories: DataFrame,
+) -> DataFrame:
+    """Sold and returned units and value per month of sale and category, with
+    the returned share of units. Returns count in the month their order was
+    placed, like revenue net of returns; every return line counts."""
+    lines = order_lines(orders, items, ["placed_at"], ["product_variant_id", "quantity", "line_total"])
+    lines = with_category(with_product(with_variant_product(lines, variants), products, ["category_id"]), categories)
+    lines = lines.withColumn("month", month_label("placed_at"))
+    sold = lines.groupBy("month", "category_id", "category_name").agg(
+        F.sum("quantity").cast("bigint").alias("sold_units"), F.sum("line_total").cast(MONEY).alias("sold_value")
+    )
+    refunds = return_items.groupBy("order_item_id").agg(
+        F.sum("quantity").alias("rq"), F.sum(F.col("quantity") * F.col("unit_refund_amount")).alias("rv")
+    )
+    returned = (
+        lines.select("order_item_id", "month", "category_id")
+        .join(refunds, "order_item_id", "inner")
+        .groupBy("month", "category_id")
+        .agg(F.sum("rq").alias("returned_units"), F.round(F.sum("rv"), 2).alias("returned_value"))
+    )
+    j = sold.join(returned, ["month", "category_id"], "left")
+    return j.select(
+        "month",
+        "category_id",
+        "category_name",
+        "sold_units",
+        "sold_value",
+        F.coalesce("returned_units", F.lit(0)).cast("decimal(22,3)").alias("returned_units"),
+        F.coalesce("returned_value", F.lit(0)).cast(MONEY).alias("returned_value"),
+        F.try_divide(F.coalesce("returned_units", F.lit(0)).cast("double"), F.col("sold_units")).alias(
+            "unit_return_rate"
+        ),
+    )
+
+
+def payment_method_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_method_mix(Tables(spark, data_dir).payments)
+
+
+def category_return_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return category_return_rate(
+        t.store_orders, t.order_items, t.return_items, t.product_variants, t.products, t.categories
+    )
+
+
+PAYMENT_METHOD_MIX_SQL = """
+SELECT strftime(paid_at, '%Y-%m') AS month, method, count(*) AS payments, CAST(sum(amount) AS DECIMAL(22,2)) AS amount
+FROM payments WHERE status = 'approved' AND paid_at IS NOT NULL GROUP BY 1, 2
+"""
+
+CATEGORY_RETURN_RATE_SQL = f"""
+WITH {LATEST_ORDERS}, {DISTINCT_LINES},
+x AS (SELECT l.id AS order_item_id, strftime(o.placed_at, '%Y-%m') AS month, c.id AS category_id, c.name AS category_name,
+             l.quantity, l.line_total
+      FROM l JOIN o ON o.id = l.order_id JOIN product_variants v ON v.id = l.product_variant_id
+      JOIN products p ON p.id = v.product_id JOIN categories c ON c.id = p.category_id),
+s AS (SELECT month, category_id, category_name, sum(quantity) AS sold_units, sum(line_total) AS sold_value
+      FROM x GROUP BY 1, 2, 3),
+r AS (SELECT x.month, x.category_id, sum(ri.quantity) AS returned_units,
+             round(sum(ri.quantity * ri.unit_refund_amount), 2) AS returned_value
+      FROM return_items ri JOIN x ON x.order_item_id = ri.order_item_id GROUP BY 1, 2)
+SELECT s.month, s.category_id, s.category_name, CAST(s.sold_units AS BIGINT) AS sold_units,
+       CAST(s.sold_value AS DECIMAL(22,2)) AS sold_value,
+       CAST(coalesce(r.returned_units, 0) AS DECIMAL(22,3)) AS returned_units,
+       CAST(coalesce(r.returned_value, 0) AS DECIMAL(22,2)) AS returned_value,
+       CAST(coalesce(r.returned_units, 0) AS DOUBLE) / s.sold_units AS unit_return_rate
+FROM s LEFT JOIN r USING (month, category_id)
+"""
