@@ -24,12 +24,18 @@ Block counts come from the data size, so every task holds a bounded slice.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The block functions run in Python workers; shipping this module by value
+# means executors need only numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CO_COUNT_SCHEMA = "item_a long, item_b long, shared long"
 
 

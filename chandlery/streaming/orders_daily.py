@@ -12,9 +12,11 @@ Money is carried as whole cents, so sums stay exact.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -22,6 +24,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from chandlery.sources.tables import table_path
 from chandlery.streaming.sinks import merge_small_table, parquet_stream, read_small_table, stream_root
 
+# The state function runs in Python workers; shipping this module by value
+# means executors need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DELTA_SCHEMA = "day int, channel string, orders long, cents long"
 STATE_SCHEMA = "upd long, day int, channel string, cents long"
 EPOCH = "1970-01-01 00:00:00"
