@@ -18,6 +18,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chandlery.session import materialize
+
 
 def hierarchy_roots(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_category_id") -> DataFrame:
     """Map every node to its root: ``(node_id, root_id)``.
@@ -46,6 +48,6 @@ def hierarchy_roots(nodes: DataFrame, id_col: str = "id", parent_col: str = "par
         )
         # Each round joins the previous result with itself; a reliable
         # checkpoint keeps the plan from doubling in size every round.
-        step = step.checkpoint(eager=True)
+        step = materialize(step)
     lows = step.select(F.col("node_id").alias("anc"), F.col("low").alias("root_id"))
     return step.select("node_id", "anc").join(lows, "anc", "inner").select("node_id", "root_id")

@@ -19,7 +19,7 @@ from chandlery.operators.orders import (
     with_variant_product,
 )
 from chandlery.plans.sql_common import DISTINCT_LINES, LATEST_ORDERS
-from chandlery.session import job_folder
+from chandlery.session import job_folder, materialize
 from chandlery.sources.tables import Tables
 
 MONEY = "decimal(22,2)"
@@ -142,7 +142,7 @@ def loyal_customers_report(
     ``output_dir`` both results are written there as Parquet.
     """
     loyal = loyal_customers(t.store_orders, t.order_items, t.product_variants, t.products, min_diversity, top)
-    loyal = loyal.checkpoint(eager=True)
+    loyal = materialize(loyal)
     mix = loyal_category_mix_from(loyal, t.store_orders, t.order_items, t.product_variants, t.products, t.categories)
     if output_dir:
         loyal.write.mode("overwrite").parquet(f"{output_dir}/loyal_customers")

@@ -21,7 +21,7 @@ from chandlery.functions.dates import month_from_label, month_label, month_start
 from chandlery.operators.calendar import month_sequence
 from chandlery.operators.orders import order_lines, with_product, with_variant_product
 from chandlery.plans.sql_common import DISTINCT_LINES, LATEST_ORDERS
-from chandlery.session import job_folder
+from chandlery.session import job_folder, materialize
 from chandlery.sources.tables import Tables
 
 TEST_MONTHS = ("2026-01", "2026-02", "2026-03")
@@ -214,7 +214,7 @@ def product_demand_forecast(
     )
     summary = forecast_summary(orders, items, variants, products, product_name, test_months, window, end_month)
     if output_dir:
-        rows = rows.checkpoint(eager=True)
+        rows = materialize(rows)
         rows.write.mode("overwrite").parquet(f"{output_dir}/series")
         summary.write.mode("overwrite").parquet(f"{output_dir}/score")
     return rows, summary

@@ -17,7 +17,7 @@ from chandlery.functions.dates import month_label
 from chandlery.operators.orders import distinct_lines, latest_orders
 from chandlery.operators.quantiles import approx_quartiles, exact_quantiles, iqr_fences
 from chandlery.plans.sql_common import DISTINCT_LINES, LATEST_ORDERS
-from chandlery.session import job_folder
+from chandlery.session import job_folder, materialize
 from chandlery.sources.publish import write_csv_quoted
 from chandlery.sources.tables import ERP_TABLES, Tables
 
@@ -187,7 +187,7 @@ def orders_quality_diagnosis(orders: DataFrame, as_of: dt.datetime, output_dir:
         "created_differs",
     )
     if output_dir:
-        row = row.checkpoint(eager=True)
+        row = materialize(row)
         write_csv_quoted(row.coalesce(1), f"{output_dir}/orders_quality_diagnosis")
     return row
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chandlery.operators.orders import order_lines, with_variant_product
 from chandlery.operators.similarity import item_cosine
 from chandlery.plans.sql_common import DISTINCT_LINES, LATEST_ORDERS
-from chandlery.session import job_folder
+from chandlery.session import job_folder, materialize
 from chandlery.sources.tables import Tables
 
 
@@ -151,10 +151,10 @@ def similar_products_report(
     most similar products. The purchase pairs are checkpointed once (to the
     shared checkpoint folder) and read by both results; with ``output_dir``
     both are written there as Parquet."""
-    pairs = customer_product_interactions(orders, items, variants).checkpoint(eager=True)
+    pairs = materialize(customer_product_interactions(orders, items, variants))
     ranked, density = similar_products(pairs, products, product_name, top), interaction_density(pairs)
     if output_dir:
-        ranked = ranked.checkpoint(eager=True)
+        ranked = materialize(ranked)
         density.write.mode("overwrite").parquet(f"{output_dir}/interaction_density")
         ranked.write.mode("overwrite").parquet(f"{output_dir}/similar_products")
     return ranked, density
@@ -181,17 +181,17 @@ def interaction_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_cosine_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs, _t = _pairs(spark, data_dir)
-    return item_cosine_similarity(pairs.checkpoint(eager=True))
+    return item_cosine_similarity(materialize(pairs))
 
 
 def similar_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs, t = _pairs(spark, data_dir)
-    return similar_products(pairs.checkpoint(eager=True), t.products, DEFAULT_ANCHOR)
+    return similar_products(materialize(pairs), t.products, DEFAULT_ANCHOR)
 
 
 def similar_products_all_anchors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs, t = _pairs(spark, data_dir)
-    return similar_products_all_anchors(pairs.checkpoint(eager=True), t.products)
+    return similar_products_all_anchors(materialize(pairs), t.products)
 
 
 def similar_products_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,4 +278,4 @@ def approx_item_similarity(pairs: DataFrame, products: DataFrame, top: int = 5,
 
 def approx_item_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs, t = _pairs(spark, data_dir)
-    return approx_item_similarity(pairs.checkpoint(eager=True), t.products)
+    return approx_item_similarity(materialize(pairs), t.products)

@@ -16,7 +16,7 @@ from chandlery.plans.forecast import DEFAULT_PRODUCT, product_demand_forecast
 from chandlery.plans.recommend import DEFAULT_ANCHOR, customer_product_interactions, similar_products
 from chandlery.plans.sales import category_sales, monthly_revenue_by_channel, return_loss_by_product, sales_kpis
 from chandlery.plans.weekday import weekday_sales
-from chandlery.session import job_folder
+from chandlery.session import job_folder, materialize
 from chandlery.sources.publish import write_json_document
 from chandlery.sources.tables import Tables
 
@@ -138,7 +138,7 @@ def sales_dashboard_report(t: Tables, output_path: str | None = None, **names) -
     doc = dashboard_sections(t, **names)
     if output_path:
         # One row: materialise it once, then write and return the same data.
-        doc = doc.checkpoint(eager=True)
+        doc = materialize(doc)
         write_json_document(doc.coalesce(1), output_path)
     return doc
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -38,7 +38,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
     ``setCheckpointDir``). Jobs that cut lineage or keep streaming state write
-    there, so it must be storage every executor can reach.
+    there, so on a cluster it must be storage every executor can reach, and
+    a missing setting is an error. A local session (one machine, as in tests)
+    without the setting gets a fresh scratch folder instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,13 +48,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running jobs that checkpoint"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage before running jobs that checkpoint"
+            )
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="chandlery-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the
+    shared checkpoint folder, so a lost executor does not recompute the plan."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` when none is set.
 

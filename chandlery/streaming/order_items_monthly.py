@@ -18,6 +18,7 @@ from chandlery.functions.dates import month_label
 from chandlery.operators.orders import latest_orders
 from chandlery.sources.tables import Tables, table_path
 from chandlery.streaming.sinks import merge_small_table, parquet_stream, read_small_table, stream_root
+from chandlery.session import materialize
 
 MONTHLY_SCHEMA = "product_id long, month string, units long, lines long"
 
@@ -31,10 +32,8 @@ def start_order_items_monthly_units(
     max_files_per_trigger: int | None = None,
 ):
     """Start the stream over the order-line files at ``items_source``."""
-    months = (
-        latest_orders(orders, ["placed_at"])
-        .select(F.col("id").alias("order_id"), month_label("placed_at").alias("month"))
-        .checkpoint(eager=True)
+    months = materialize(
+        latest_orders(orders, ["placed_at"]).select(F.col("id").alias("order_id"), month_label("placed_at").alias("month"))
     )
     products = variants.select(F.col("id").alias("product_variant_id"), "product_id")
     lines = (
