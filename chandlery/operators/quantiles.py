@@ -64,24 +64,41 @@ def approx_quartiles(df: DataFrame, column: str, accuracy: int = 10_000) -> Data
     ).select("rows", F.col("qs")[0].cast("double").alias("q0"), F.col("qs")[1].cast("double").alias("q1"))
 
 
+def fence_values(quartiles: DataFrame) -> Column:
+    """The quartiles, IQR and 1.5 IQR fences of a one-row quartile frame, as
+    one struct read by a single scalar subquery (so the quartiles are computed
+    once however many times the fields are used)."""
+    q1, q3 = F.col("q0"), F.col("q1")
+    iqr = q3 - q1
+    return quartiles.select(
+        F.struct(
+            q1.alias("q1"),
+            q3.alias("q3"),
+            iqr.alias("iqr"),
+            (q1 - F.lit(1.5) * iqr).alias("lower_fence"),
+            (q3 + F.lit(1.5) * iqr).alias("upper_fence"),
+        )
+    ).scalar()
+
+
+def outside(value: Column, fences: Column) -> Column:
+    """Strictly below the lower fence or strictly above the upper fence."""
+    return (value < fences["lower_fence"]) | (value > fences["upper_fence"])
+
+
 def iqr_fences(df: DataFrame, column: str, quartiles: DataFrame) -> DataFrame:
     """Fences at 1.5 IQR from a one-row quartile frame, and the rows strictly
-    outside them. The quartiles enter as scalar subqueries, so the count is a
-    single pass over ``df``."""
-    q1 = quartiles.select("q0").scalar()
-    q3 = quartiles.select("q1").scalar()
-    iqr = q3 - q1
-    lower = q1 - F.lit(1.5) * iqr
-    upper = q3 + F.lit(1.5) * iqr
+    outside them, counted in a single pass over ``df``."""
+    f = fence_values(quartiles)
     x = F.col(column).cast("double")
-    counted = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if((x < lower) | (x > upper)).alias("outliers"))
+    counted = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(outside(x, f)).alias("outliers"))
     return counted.select(
         "rows",
-        q1.alias("q1"),
-        q3.alias("q3"),
-        iqr.alias("iqr"),
-        lower.alias("lower_fence"),
-        upper.alias("upper_fence"),
+        f["q1"].alias("q1"),
+        f["q3"].alias("q3"),
+        f["iqr"].alias("iqr"),
+        f["lower_fence"].alias("lower_fence"),
+        f["upper_fence"].alias("upper_fence"),
         "outliers",
         F.try_divide(F.col("outliers").cast("double"), F.col("rows")).alias("share"),
     )

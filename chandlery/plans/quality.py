@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.dates import month_label
 from chandlery.operators.orders import distinct_lines, latest_orders
-from chandlery.operators.quantiles import approx_quartiles, exact_quantiles, iqr_fences
+from chandlery.operators.quantiles import approx_quartiles, exact_quantiles, fence_values, iqr_fences, outside
 from chandlery.plans.sql_common import DISTINCT_LINES, LATEST_ORDERS
 from chandlery.session import job_folder, materialize
 from chandlery.sources.publish import write_csv_quoted
@@ -153,8 +153,7 @@ def orders_quality_diagnosis(orders: DataFrame, as_of: dt.datetime, output_dir:
     """The orders diagnosis as one row; with ``output_dir`` it is exported as
     CSV with a header and every field quoted."""
     ts = F.lit(as_of).cast("timestamp_ntz")
-    fences = order_total_outliers(orders)
-    lower, upper = fences.select("lower_fence").scalar(), fences.select("upper_fence").scalar()
+    fences = fence_values(exact_quantiles(orders, "total", [0.25, 0.75]))
     total = F.col("total").cast("double")
     row = orders.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -167,7 +166,7 @@ def orders_quality_diagnosis(orders: DataFrame, as_of: dt.datetime, output_dir:
         F.count_if(F.col("salesperson_id").isNull()).alias("null_salesperson"),
         F.count_if(F.col("total") == 0).alias("zero_totals"),
         F.count_if(F.col("total") < 0).alias("negative_totals"),
-        F.count_if((total < lower) | (total > upper)).alias("outliers"),
+        F.count_if(outside(total, fences)).alias("outliers"),
         F.count_if(F.col("created_at") > ts).alias("future_rows"),
         F.count_if(F.col("created_at") != F.col("placed_at")).alias("created_differs"),
     ).select(
