@@ -7,6 +7,7 @@ ties on ascending customer id and rounds only for display.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -136,17 +137,30 @@ def loyal_customers_report(
 ) -> tuple[DataFrame, DataFrame]:
     """The loyalty study: the ranked loyal customers and their category mix.
 
-    The ranking is materialised once (it is tiny, and checkpointed to the
-    shared folder) and reused by the mix, so the ticket and diversity
-    aggregations run a single time. With
+    Order totals are summed per customer before any line is joined. The lines
+    joined to their latest order and category are computed once and kept
+    (memory, then local disk) for both the diversity count and the mix, so
+    the order and line tables are read and shuffled a single time. The
+    ranking is tiny and is checkpointed to the shared folder. With
     ``output_dir`` both results are written there as Parquet.
     """
-    loyal = loyal_customers(t.store_orders, t.order_items, t.product_variants, t.products, min_diversity, top)
-    loyal = materialize(loyal)
-    mix = loyal_category_mix_from(loyal, t.store_orders, t.order_items, t.product_variants, t.products, t.categories)
+    lines = order_lines(t.store_orders, t.order_items, ["customer_id"], ["product_variant_id", "quantity"])
+    lines = with_product(with_variant_product(lines, t.product_variants), t.products, ["category_id"])
+    lines = lines.select("customer_id", "category_id", "quantity").persist(StorageLevel.MEMORY_AND_DISK)
+    diversity = lines.groupBy("customer_id").agg(F.count_distinct("category_id").alias("diversity"))
+    loyal = materialize(loyal_customers_from(customer_ticket(t.store_orders), diversity, min_diversity, top))
+    names = t.categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    mix = (
+        lines.join(F.broadcast(loyal.select("customer_id")), "customer_id", "left_semi")
+        .join(names, "category_id", "inner")
+        .groupBy("category_id", "category_name")
+        .agg(F.sum("quantity").cast("bigint").alias("units"))
+        .orderBy(F.col("units").desc(), F.col("category_id").asc())
+    )
     if output_dir:
         loyal.write.mode("overwrite").parquet(f"{output_dir}/loyal_customers")
         mix.write.mode("overwrite").parquet(f"{output_dir}/loyal_category_mix")
+        lines.unpersist()
     return loyal, mix
 
 
