@@ -247,58 +247,91 @@ def column_constraint_violations(lines: DataFrame) -> DataFrame:
     return constraint_violations(raw_cells(c), export_schema_inference(c))
 
 
-# ---------------------------------------------------------------- stock movements: fixed typed schema
-
-# Fixed layout of the stock movements file: (column, Spark type, value shape).
-STOCK_MOVEMENT_COLUMNS = (
-    ("id", "bigint", INTEGER_SHAPE),
-    ("product_variant_id", "bigint", INTEGER_SHAPE),
-    ("location_id", "bigint", INTEGER_SHAPE),
-    ("movement_type", "string", None),
-    ("quantity", "decimal(12,3)", NUMBER_SHAPE),
-    ("reference_table", "string", None),
-    ("reference_id", "bigint", INTEGER_SHAPE),
-    ("employee_id", "bigint", INTEGER_SHAPE),
-    ("notes", "string", None),
-    ("occurred_at", "timestamp_ntz", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-    ("created_at", "timestamp_ntz", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+# ---------------------------------------------------------------- strict load by position into a fixed layout
+
+_SHAPES = {
+    "int": INTEGER_SHAPE,
+    "bigint": INTEGER_SHAPE,
+    "date": DATE_SHAPE,
+    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+}
+
+# Fixed layout of the stock movements file: (column, Spark type).
+STOCK_MOVEMENT_LAYOUT = (
+    ("id", "bigint"),
+    ("product_variant_id", "bigint"),
+    ("location_id", "bigint"),
+    ("movement_type", "string"),
+    ("quantity", "decimal(12,3)"),
+    ("reference_table", "string"),
+    ("reference_id", "bigint"),
+    ("employee_id", "bigint"),
+    ("notes", "string"),
+    ("occurred_at", "timestamp_ntz"),
+    ("created_at", "timestamp_ntz"),
 )
+STOCK_MOVEMENT_COLUMNS = tuple(name for name, _t in STOCK_MOVEMENT_LAYOUT)
 
 
-def stock_movement_columns(fields: F.Column) -> tuple[F.Column, list]:
-    """Validity flag and typed columns of one split stock movement line. A line
-    is well formed with exactly as many fields as the layout and every
-    non-null value of the right shape and range."""
-    ok = F.size(fields) == len(STOCK_MOVEMENT_COLUMNS)
+def layout_columns(fields: F.Column, layout) -> tuple[F.Column, list]:
+    """Validity flag and typed columns of one split line for a positional
+    layout of ``(name, spark type)``. A line is well formed with exactly as
+    many fields as the layout and every non-null value of the right shape and
+    range: integers and timestamps (``yyyy-MM-dd HH:mm:ss``) by shape and
+    cast, decimals by shape and precision, booleans as true or false in any
+    case; text is kept unchanged."""
+    ok = F.size(fields) == len(layout)
     typed = []
-    for i, (name, spark_type, shape) in enumerate(STOCK_MOVEMENT_COLUMNS):
+    for i, (name, spark_type) in enumerate(layout):
         raw = F.get(fields, i)
         if spark_type == "string":
             typed.append(raw.alias(name))
             continue
-        value = raw.try_cast(spark_type)
-        ok = ok & (raw.isNull() | (raw.rlike(shape) & value.isNotNull()))
-        typed.append(value.alias(name))
+        if spark_type == "boolean":
+            valid = F.lower(raw).isin(*BOOLEAN_WORDS)
+            value = F.lower(raw) == "true"
+        else:
+            shape = NUMBER_SHAPE if spark_type.startswith("decimal") else _SHAPES.get(spark_type, ".*")
+            value = raw.try_cast(spark_type)
+            valid = raw.rlike(shape) & value.isNotNull()
+        ok = ok & (raw.isNull() | valid)
+        typed.append(F.when(raw.isNotNull(), value).alias(name))
     return ok, typed
 
 
-def typed_stock_movements(file_lines: DataFrame) -> DataFrame:
-    """Split and cast stock movement lines by position, keeping validity:
+def stock_movement_columns(fields: F.Column) -> tuple[F.Column, list]:
+    """``layout_columns`` for the stock movements layout."""
+    return layout_columns(fields, STOCK_MOVEMENT_LAYOUT)
+
+
+def typed_by_layout(file_lines: DataFrame, layout) -> DataFrame:
+    """Split and cast a file's data lines by position, keeping validity:
     ``file_name, line_no, line, well_formed`` plus the typed columns."""
     d = data_lines(file_lines)
-    ok, typed = stock_movement_columns(F.col("fields"))
+    ok, typed = layout_columns(F.col("fields"), layout)
     return d.select("file_name", "line_no", "line", ok.alias("well_formed"), *typed)
 
 
-def stock_movements_strict_load(lines: DataFrame, file_name: str = "stock_movements.csv") -> DataFrame:
-    """Bulk-load the stock movements file into its fixed typed schema, one row
-    per data line (repeats included). Any malformed line fails the job before
-    anything is returned: one counting pass checks every line first."""
-    t = typed_stock_movements(lines.where(F.col("file_name") == file_name))
+def typed_stock_movements(file_lines: DataFrame) -> DataFrame:
+    """``typed_by_layout`` for the stock movements layout."""
+    return typed_by_layout(file_lines, STOCK_MOVEMENT_LAYOUT)
+
+
+def strict_load(lines: DataFrame, file_name: str, layout) -> DataFrame:
+    """Bulk-load one export file by column position into a fixed typed
+    layout, one row per data line (repeats included). Any malformed line
+    fails the job before anything is returned: one counting pass checks
+    every line first."""
+    t = typed_by_layout(lines.where(F.col("file_name") == file_name), layout)
     bad = t.where(~F.col("well_formed")).agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first")).first()
     if bad["n"]:
-        raise ValueError(f"{bad['n']} malformed stock movement lines, the first at line {bad['first']}")
-    return t.select(*[name for name, _t, _s in STOCK_MOVEMENT_COLUMNS])
+        raise ValueError(f"{bad['n']} malformed lines in {file_name}, the first at line {bad['first']}")
+    return t.select(*[name for name, _t in layout])
+
+
+def stock_movements_strict_load(lines: DataFrame, file_name: str = "stock_movements.csv") -> DataFrame:
+    """The stock movements file loaded strictly into its fixed layout."""
+    return strict_load(lines, file_name, STOCK_MOVEMENT_LAYOUT)
 
 
 # ---------------------------------------------------------------- typed read with the inferred catalog

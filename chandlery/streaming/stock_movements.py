@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chandlery.functions.text import is_blank, split_csv_fields
-from chandlery.plans.export_catalog import STOCK_MOVEMENT_COLUMNS, stock_movement_columns
+from chandlery.plans.export_catalog import STOCK_MOVEMENT_COLUMNS, STOCK_MOVEMENT_LAYOUT, stock_movement_columns
 from chandlery.sources.tables import table_path
 from chandlery.streaming.sinks import append_batch, commit_batch, committed_batches, parquet_stream, stream_root
 
-COLUMNS = [name for name, _t, _s in STOCK_MOVEMENT_COLUMNS]
+COLUMNS = list(STOCK_MOVEMENT_COLUMNS)
 HEADER = ",".join(COLUMNS)
 
 
@@ -63,7 +63,7 @@ def _committed(spark: SparkSession, root: str, table: str, schema: str) -> DataF
 
 def read_stock_movements(spark: SparkSession, root: str) -> DataFrame:
     """The typed table, one row per id (smallest line number)."""
-    schema = "line_no long, " + ", ".join(f"{n} {t}" for n, t, _s in STOCK_MOVEMENT_COLUMNS)
+    schema = "line_no long, " + ", ".join(f"{n} {t}" for n, t in STOCK_MOVEMENT_LAYOUT)
     rows = _committed(spark, root, "rows", schema)
     first = Window.partitionBy("id").orderBy("line_no")
     return rows.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).select(*COLUMNS)
