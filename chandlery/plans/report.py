@@ -8,9 +8,11 @@ so no section is collected to the driver and nothing is cross-joined.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chandlery.operators.orders import latest_orders
 from chandlery.plans.customers import customer_profit_top, loyal_customers
 from chandlery.plans.forecast import DEFAULT_PRODUCT, product_demand_forecast
 from chandlery.plans.recommend import DEFAULT_ANCHOR, customer_product_interactions, similar_products
@@ -40,8 +42,14 @@ def _packed(df: DataFrame, order: str, fields: dict[str, str], descending: bool
 
 
 def dashboard_sections(t: Tables, product_name: str = DEFAULT_PRODUCT, anchor_name: str = DEFAULT_ANCHOR) -> DataFrame:
-    """The nine dashboard sections as columns of a single row."""
-    orders, items, variants, products = t.store_orders, t.order_items, t.product_variants, t.products
+    """The nine dashboard sections as columns of a single row.
+
+    The latest version of every order is computed once and kept, hash
+    partitioned by id: each section's own latest-version step then finds the
+    rows already clustered and runs without another exchange.
+    """
+    orders = latest_orders(t.store_orders).persist(StorageLevel.MEMORY_AND_DISK)
+    items, variants, products = t.order_items, t.product_variants, t.products
     kpis = sales_kpis(orders, t.customers).select(F.struct("*").alias("s")).scalar()
     trend = _packed(
         monthly_revenue_by_channel(orders),

@@ -1,4 +1,7 @@
-"""A hand-written four-order store whose every figure can be worked out by hand."""
+"""A hand-written four-order store whose every figure can be worked out by hand.
+
+Names, orders and amounts are made up for the tests.
+"""
 
 from __future__ import annotations
 

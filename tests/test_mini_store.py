@@ -94,3 +94,21 @@ def test_all_anchors_equal_single_anchor(t):
         one = recommend.similar_products_by_id(pairs, t.products, anchor).collect()
         mine = sorted((r.rank, r.product_id, round(r.cosine, 9)) for r in every if r.anchor_id == anchor)
         assert mine == [(r.rank, r.product_id, round(r.cosine, 9)) for r in one]
+
+
+def test_dashboard_sections_round_trip(t, tmp_path):
+    import glob
+    import json
+
+    from chandlery.plans import report
+
+    out = str(tmp_path / "dashboard")
+    row = report.sales_dashboard_report(t, output_path=out, product_name="A", anchor_name="B").first()
+    assert row.kpis.revenue == D("345.00") and row.kpis.orders == 4
+    assert row.weekday_sales.days[0] == "Monday" and row.weekday_sales.means[:2] == [75.0, 60.0]
+    assert row.top_categories.names == ["Cat One", "Cat Two"]
+    assert row.return_loss_by_product.products == ["A", "B"]
+    assert row.recommendation.neighbours == ["A", "A"] and row.recommendation.similarities == [0.8165, 0.0]
+    doc = json.loads(open(glob.glob(out + "/*.json")[0], encoding="utf-8").read())
+    assert len(doc) == 9
+    assert doc["kpis"]["revenue"] == 345.0 and doc["most_profitable_customers"]["profit"] == [77.0, 56.0, 41.0]
