@@ -127,7 +127,7 @@ def read_csv_folder(spark, folder: str) -> DataFrame:
     """
     pattern = folder.rstrip("/") + "/*.[cC][sS][vV]"
     files = spark.read.text(pattern, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+        F.url_decode(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)).alias("file_name"),
         F.split(F.regexp_replace(F.col("value"), "\r\n", "\n"), "\n", -1).alias("lines"),
     )
     numbered = files.select("file_name", F.posexplode("lines").alias("pos", "line"))
