@@ -3,8 +3,10 @@
 Lines are deduplicated by id across micro-batches in Spark's state store
 (a repeated line counts once, whenever it arrives). Each new line meets two
 reference tables: the latest version of its order, for the sale month, and
-its variant, for the product. Those are computed once when the stream starts
-and checkpointed, so micro-batches do not recompute them. Lines for past
+its variant, for the product. The order months are computed once when the
+stream starts and written as a table bucketed by order id, so each
+micro-batch shuffles only its own lines to meet them, never the order table,
+and a lost executor re-reads the table instead of recomputing it. Lines for past
 months update those months: every batch adds its per-(product, month) units
 to a table bounded by products x months.
 """
@@ -18,11 +20,22 @@ from chandlery.functions.dates import month_label
 from chandlery.operators.orders import latest_orders
 from chandlery.sources.tables import Tables, table_path
 from chandlery.streaming.sinks import merge_small_table, parquet_stream, read_small_table, stream_root
-from chandlery.session import materialize
 
 MONTHLY_SCHEMA = "product_id long, month string, units long, lines long"
 
 
+def bucketed_by_order(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a table bucketed on ``order_id`` (one bucket per shuffle
+    partition) at ``path`` and read it back; joins on ``order_id`` then find
+    it already partitioned."""
+    import hashlib
+
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "order_months_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
+    df.write.mode("overwrite").bucketBy(buckets, "order_id").sortBy("order_id").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def start_order_items_monthly_units(
     spark: SparkSession,
     items_source: str,
@@ -32,8 +45,10 @@ def start_order_items_monthly_units(
     max_files_per_trigger: int | None = None,
 ):
     """Start the stream over the order-line files at ``items_source``."""
-    months = materialize(
-        latest_orders(orders, ["placed_at"]).select(F.col("id").alias("order_id"), month_label("placed_at").alias("month"))
+    months = bucketed_by_order(
+        spark,
+        latest_orders(orders, ["placed_at"]).select(F.col("id").alias("order_id"), month_label("placed_at").alias("month")),
+        f"{root}/order_months",
     )
     products = variants.select(F.col("id").alias("product_variant_id"), "product_id")
     lines = (
