@@ -372,7 +372,7 @@ def typed_columns(catalog_rows, fields: F.Column, strict: bool = False) -> list:
     return out
 
 
-def export_typed_read(lines: DataFrame) -> dict[str, DataFrame]:
+def export_typed_read(lines: DataFrame, with_line_no: bool = False) -> dict[str, DataFrame]:
     """Every export CSV file as a DataFrame typed by the inferred catalog
     (code-like columns stay text). The catalog is collected, one row per
     column, to build the projections; the data stays distributed."""
@@ -382,7 +382,28 @@ def export_typed_read(lines: DataFrame) -> dict[str, DataFrame]:
     out = {}
     for table in sorted({r["table_name"] for r in catalog}):
         rows = [r for r in catalog if r["table_name"] == table]
-        out[table] = d.where(F.col("table_name") == table).select(*typed_columns(rows, F.col("fields")))
+        first = ["line_no"] if with_line_no else []
+        out[table] = d.where(F.col("table_name") == table).select(*first, *typed_columns(rows, F.col("fields")))
+    return out
+
+
+def typed_records(lines: DataFrame) -> DataFrame:
+    """All export files read with inferred types in one frame:
+    ``table_name, line_no, record``, the record being the typed row as JSON
+    (numbers and booleans unquoted, dates and times ISO, nulls kept)."""
+    parts = [
+        df.select(
+            F.lit(table).alias("table_name"),
+            "line_no",
+            F.to_json(F.struct(*[c for c in df.columns if c != "line_no"]), {"ignoreNullFields": "false"}).alias(
+                "record"
+            ),
+        )
+        for table, df in export_typed_read(lines, with_line_no=True).items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
@@ -418,8 +439,8 @@ def stock_movements_strict_load_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def export_typed_read_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The growing file of the export, read with inferred types."""
-    return export_typed_read(_lines(spark, data_dir))["stock_movements"]
+    """Every export file read with inferred types, one typed record per line."""
+    return typed_records(_lines(spark, data_dir))
 
 
 def export_file_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:

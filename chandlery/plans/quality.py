@@ -146,7 +146,7 @@ def salesperson_coverage_by_channel(orders: DataFrame) -> DataFrame:
     return o.groupBy("channel").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("salesperson_id").isNull()).alias("without_salesperson"),
-    ).withColumn("null_rate", F.col("without_salesperson").cast("double") / F.col("orders"))
+    ).withColumn("null_rate", F.try_divide(F.col("without_salesperson").cast("double"), F.col("orders")))
 
 
 def orders_quality_diagnosis(orders: DataFrame, as_of: dt.datetime, output_dir: str | None = None) -> DataFrame:

@@ -33,7 +33,8 @@ def interaction_density(pairs: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("products"),
         F.count(F.lit(1)).alias("interactions"),
     ).withColumn(
-        "density", F.col("interactions").cast("double") / (F.col("customers") * F.col("products")).cast("double")
+        "density",
+        F.try_divide(F.col("interactions").cast("double"), (F.col("customers") * F.col("products")).cast("double")),
     )
 
 
