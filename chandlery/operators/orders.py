@@ -34,20 +34,17 @@ def latest_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 
 def distinct_lines(items: DataFrame, columns: Sequence[str] | None = None, by: str = "order_id") -> DataFrame:
-    """One row per order line id, clustered for the join that follows.
+    """One row per order line id.
 
     Lines equal in id are copies, so grouping on (order_id, id) is the same
-    reduction. With ``by="order_id"`` the lines are hash-partitioned on
-    ``order_id`` first: that one exchange satisfies both this grouping and a
-    later join to the order header, so the largest table is shuffled once,
-    whether the orders side is broadcast or sort-merge joined. With
-    ``by="id"`` the reduction groups on the line id (map-side combined),
-    ready for joins by line id such as returns.
+    reduction (``by="id"`` groups on the line id alone, for joins by line id
+    such as returns). The grouping is combined map-side before its exchange:
+    however many copies one line has, each task ships it once, so a line
+    repeated across a large share of the table cannot overload one task.
     """
     cols = _unique(["id", "order_id", *(columns or items.columns)])
-    if by == "id":
-        return items.select(*cols).dropDuplicates(["id"])
-    return items.select(*cols).repartition(by).dropDuplicates([by, "id"])
+    keys = ["id"] if by == "id" else [by, "id"]
+    return items.select(*cols).dropDuplicates(keys)
 
 
 def order_lines(

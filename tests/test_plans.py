@@ -54,7 +54,7 @@ def test_name_filter_and_columns_reach_the_scans(spark):
     assert "ReadSchema: struct<id:bigint,placed_at:timestamp_ntz,updated_at:timestamp_ntz>" in plan
 
 
-def test_line_dedup_and_order_join_share_one_exchange(spark):
+def test_line_copies_are_combined_before_any_exchange(spark):
     tables = os.path.join(data_root(), "sf0.01")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
@@ -63,7 +63,9 @@ def test_line_dedup_and_order_join_share_one_exchange(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-    line_scans = [i for i, line in enumerate(plan.split("\n")) if "order_items.parquet" in line]
-    assert len(line_scans) == 1
-    exchanges_on_lines = [line for line in plan.split("\n") if "Exchange hashpartitioning(order_id" in line]
-    assert len(exchanges_on_lines) == 1
+    lines = plan.split("\n")
+    scan = max(i for i, line in enumerate(lines) if "order_items.parquet" in line)
+    above = [line for line in lines[:scan] if "Exchange" in line or "HashAggregate" in line]
+    # Closest operators above the line scan: the partial dedup, then its exchange.
+    assert "HashAggregate(keys=[order_id" in above[-1] and "partial_first" in above[-1]
+    assert "Exchange hashpartitioning(order_id" in above[-2]
