@@ -23,6 +23,7 @@ MARKERS = "_published"
 
 
 def filesystem(spark: SparkSession, path: str):
+    """The Hadoop path and file system of ``path``, as configured for the session."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -42,11 +43,13 @@ def published_versions(spark: SparkSession, target: str) -> list[str]:
 
 
 def current_version(spark: SparkSession, target: str) -> str | None:
+    """The newest published version, or None before the first publication."""
     versions = published_versions(spark, target)
     return versions[-1] if versions else None
 
 
 def version_path(target: str, version: str, table: str | None = None) -> str:
+    """Folder of one version, or of one table inside it."""
     base = f"{target.rstrip('/')}/v-{version}"
     return f"{base}/{table}" if table else base
 

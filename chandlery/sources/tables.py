@@ -19,6 +19,7 @@ ERP_TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one table's Parquet data inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -59,6 +59,7 @@ def start_order_items_monthly_units(
     matched = lines.join(months, "order_id", "inner").join(products, "product_variant_id", "inner")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch's units to the monthly table."""
         deltas = batch.groupBy("product_id", "month").agg(
             F.sum("quantity").cast("long").alias("units"), F.count(F.lit(1)).alias("lines")
         )

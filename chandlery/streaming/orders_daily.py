@@ -81,6 +81,7 @@ def start_orders_daily_revenue(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch's retractions and additions to the daily table."""
         merge_small_table(batch, f"{root}/daily", batch_id, ["day", "channel"], ["orders", "cents"], "orders")
 
     return (

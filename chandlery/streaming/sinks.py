@@ -28,6 +28,7 @@ def stream_root(spark: SparkSession, job: str, source: str) -> str:
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the micro-batches whose output is committed, oldest first."""
     p, fs = filesystem(spark, f"{root}/{COMMITS}")
     if not fs.exists(p):
         return []
@@ -35,6 +36,7 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
 
 
 def commit_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Mark a micro-batch's output as complete (idempotent)."""
     p, fs = filesystem(spark, f"{root}/{COMMITS}/{batch_id:020d}")
     if not fs.exists(p):
         fs.create(p, True).close()

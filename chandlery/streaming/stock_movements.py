@@ -40,6 +40,7 @@ def start_stock_movements_ingest(
     checked = data.select("file_name", "line_no", "line", ok.alias("well_formed"), *typed)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        """Append one micro-batch's good rows and quarantined lines, then commit."""
         batch = batch.persist()
         append_batch(batch.where(F.col("well_formed")).select("line_no", *COLUMNS), f"{root}/rows", batch_id)
         append_batch(batch.where(~F.col("well_formed")).select("file_name", "line_no", "line"), f"{root}/quarantine", batch_id)
