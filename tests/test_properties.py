@@ -86,3 +86,28 @@ def test_results_ignore_partitioning(spark, lines, parts):
     base = sorted(tuple(r) for r in customers.customer_ticket(t.store_orders).collect())
     spread = sorted(tuple(r) for r in customers.customer_ticket(t.store_orders.repartition(parts)).collect())
     assert base == spread
+
+
+field = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"çé1')), max_size=6))
+rows = st.lists(st.lists(field, min_size=1, max_size=5), min_size=1, max_size=20)
+
+
+def _encode(value):
+    if value is None:
+        return ""
+    if value == "" or "," in value or '"' in value:
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+@SETTINGS
+@given(table=rows)
+def test_csv_fields_round_trip(spark, table):
+    from pyspark.sql import functions as F
+
+    from chandlery.functions.text import split_csv_fields
+
+    lines = [",".join(_encode(v) for v in r) for r in table]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r.i: list(r.f) for r in df.select("i", split_csv_fields(F.col("line")).alias("f")).collect()}
+    assert [got[i] for i in range(len(table))] == table
