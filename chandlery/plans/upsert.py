@@ -31,10 +31,11 @@ def orders_latest_version(export: DataFrame, target: str) -> DataFrame:
     the newly published table (one row per id, all columns unchanged)."""
     spark = export.sparkSession
     merged = export
-    if current_version(spark, target) is not None:
+    previous = current_version(spark, target)
+    if previous is not None:
         merged = read_published(spark, target, TABLE).select(*export.columns).unionByName(export)
     latest = latest_orders(merged, export.columns)
-    version = new_version()
+    version = new_version(after=previous)
     try:
         latest.write.mode("errorifexists").parquet(version_path(target, version, TABLE))
         publish(spark, target, version)

@@ -29,9 +29,14 @@ def filesystem(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def new_version() -> str:
-    """Sortable, unique version name: UTC time plus a random suffix."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+def new_version(after: str | None = None) -> str:
+    """Unique version name that sorts after ``after`` (the newest existing
+    version): a zero-padded nanosecond clock, bumped past ``after`` if the
+    clock has not moved on, plus a random suffix."""
+    stamp = time.time_ns()
+    if after:
+        stamp = max(stamp, int(after.split("-")[0]) + 1)
+    return f"{stamp:020d}-{uuid.uuid4().hex[:8]}"
 
 
 def published_versions(spark: SparkSession, target: str) -> list[str]:

@@ -39,3 +39,14 @@ def test_upsert_keeps_latest_and_is_idempotent(spark):
                      (3, "draft", "5.00", "2024-02-01 00:00:00")]
     assert len(published_versions(spark, target)) == 4
     assert _rows(read_published(spark, target, "store_orders")) == after
+
+
+def test_versions_sort_in_creation_order():
+    from chandlery.sources.publish import new_version
+
+    made = []
+    for _ in range(200):
+        made.append(new_version(after=made[-1] if made else None))
+    assert made == sorted(made) and len(set(made)) == len(made)
+    far = "99999999999999999999-ffffffff"
+    assert new_version(after=far) > far
