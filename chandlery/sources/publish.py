@@ -44,7 +44,8 @@ def published_versions(spark: SparkSession, target: str) -> list[str]:
     p, fs = filesystem(spark, f"{target.rstrip('/')}/{MARKERS}")
     if not fs.exists(p):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return sorted(names, key=lambda n: (int(n.split("-")[0]), n))
 
 
 def current_version(spark: SparkSession, target: str) -> str | None:

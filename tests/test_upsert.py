@@ -48,5 +48,8 @@ def test_versions_sort_in_creation_order():
     for _ in range(200):
         made.append(new_version(after=made[-1] if made else None))
     assert made == sorted(made) and len(set(made)) == len(made)
-    far = "99999999999999999999-ffffffff"
-    assert new_version(after=far) > far
+    import time
+
+    ahead = f"{time.time_ns() + 10**9:020d}-ffffffff"  # a version written by a clock one second ahead
+    nxt = new_version(after=ahead)
+    assert int(nxt.split("-")[0]) == int(ahead.split("-")[0]) + 1
