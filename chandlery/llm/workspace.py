@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.session import checkpoint_dir
 
 
-def new_folder(spark, label: str) -> str:
+def new_folder(spark: SparkSession, label: str) -> str:
     """A path of its own under ``spark.checkpoint.dir``; nothing is created yet."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
@@ -20,3 +23,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_to_tasks(spark: SparkSession, value) -> Callable:
+    """Broadcast an object of bounded size; each call in a task unpacks a copy.
+
+    The object's class is sent along, which a plain broadcast would not do.
+    """
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(packed.value)
