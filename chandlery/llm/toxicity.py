@@ -30,7 +30,7 @@ WINDOW, STRIDE = 32, 16
 # Documents from this score on are toxic.
 TOXIC_FROM = 0.7
 # Most labelled documents of each class that the network is fitted on, picked by hash.
-SAMPLE_TOXIC, SAMPLE_CLEAN = 1500, 2500
+SAMPLE_TOXIC, SAMPLE_CLEAN = 1000, 2000
 # Windows of each clean document that training starts with.
 CLEAN_WINDOWS = 6
 # Words and character groups in fewer training documents share one vector.
@@ -41,7 +41,7 @@ BATCH = 256
 EPOCHS = 4
 LEARNING_RATE = 0.01
 # Windows scored at a time.
-SCORED_AT_ONCE = 4096
+SCORED_AT_ONCE = 2048
 
 
 def character_groups(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -209,15 +209,16 @@ def _laid_out(codes: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.nd
     return codes[np.where(live, steps, windows[:, :1])], live.astype(np.float32)
 
 
-def _particular(items: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different items of all documents, how far each is particular to toxic
-    documents (in standard deviations), and in how many documents it occurs."""
-    pairs = np.unique(np.stack([items.astype(np.int64), documents]), axis=1)
-    different, at = np.unique(pairs[0], return_inverse=True)
-    everywhere = np.bincount(at)
-    in_toxic = np.bincount(at, toxic[pairs[1]])
-    expected = (everywhere - in_toxic + 0.5) * toxic.sum() / max(1, (1 - toxic).sum())
-    return different, (in_toxic - expected) / np.sqrt(expected + 1), everywhere
+def _document_counts(codes: np.ndarray, documents: np.ndarray, toxic: np.ndarray, different: int) -> np.ndarray:
+    """In how many clean and toxic documents each of the coded items occurs."""
+    pairs = np.unique(codes.astype(np.int64) * len(toxic) + documents)
+    return np.bincount(pairs // len(toxic) * 2 + toxic[pairs % len(toxic)], minlength=2 * different).reshape(-1, 2)
+
+
+def _particular(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How far each item is particular to toxic documents, in standard deviations."""
+    expected = (counts[:, 0] + 0.5) * toxic.sum() / max(1, (1 - toxic).sum())
+    return (counts[:, 1] - expected) / np.sqrt(expected + 1)
 
 
 def train(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicityNetwork:
@@ -228,21 +229,28 @@ def train(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicityN
     words, codes, ends = split_words(pa.array(texts, pa.string()))
     document = np.repeat(np.arange(len(texts)), np.diff(ends))
     groups, owner = character_groups(words)
+    different_groups, groups = np.unique(groups, return_inverse=True)
+    groups = groups.astype(np.int32)
     first = np.searchsorted(owner, np.arange(len(words) + 1))
-    held = np.unique(np.stack([codes.astype(np.int64), document]), axis=1)
-    counts = np.diff(first)[held[0]]
-    in_words = _particular(codes, document, toxic)
-    in_groups = _particular(groups[ranges(first[:-1][held[0]], counts)], np.repeat(held[1], counts), toxic)
+    if not len(codes):
+        return ToxicityNetwork(np.zeros(0, object), np.zeros(0, np.uint32), seed)
+    with_word = _document_counts(codes, document, toxic, len(words))
+    with_group = np.zeros((len(different_groups), 2), np.int64)
+    for low in range(0, len(texts), 200):  # some documents at a time, to save memory
+        high = min(low + 200, len(texts))
+        held = np.unique(document[ends[low] : ends[high]] * len(words) + codes[ends[low] : ends[high]])
+        counts = np.diff(first)[held % len(words)]
+        groups_held = groups[ranges(first[held % len(words)], counts)]
+        with_group += _document_counts(groups_held, np.repeat(held // len(words), counts), toxic, len(with_group))
     net = ToxicityNetwork(
-        np.array(words, dtype=object)[in_words[0][in_words[2] >= LEAST_DOCUMENTS]],
-        in_groups[0][in_groups[2] >= LEAST_DOCUMENTS].astype(np.uint32),
+        np.array(words, dtype=object)[with_word.sum(axis=1) >= LEAST_DOCUMENTS],
+        different_groups[with_group.sum(axis=1) >= LEAST_DOCUMENTS],
         seed,
     )
     features = net.features(words)
 
-    evidence = np.zeros(len(words))
-    evidence[in_words[0]] = in_words[1]
-    np.maximum.at(evidence, owner, in_groups[1][np.searchsorted(in_groups[0], groups)])
+    evidence = _particular(with_word, toxic)
+    np.maximum.at(evidence, owner, _particular(with_group, toxic)[groups])
     windows, labels, used = [], [], []
     for d, label in enumerate(toxic):
         own = windows_of(ends[d], ends[d + 1])
@@ -252,8 +260,6 @@ def train(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicityN
         windows += own
         labels += [label] * len(own)
         used.append(rng.permutation(len(own)) < (len(own) if label else CLEAN_WINDOWS))
-    if not windows:
-        return net
     windows, labels, used = np.array(windows), np.array(labels, np.float32), np.concatenate(used)
     mean = {k: np.zeros_like(v) for k, v in net.w.items()}
     square = {k: np.zeros_like(v) for k, v in net.w.items()}
