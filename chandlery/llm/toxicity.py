@@ -297,12 +297,13 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityNetwork:
     used, so they can test the network. Null labels are no labels.
     """
     learned = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 != 1
-    labelled = documents.select("doc_id", "text").join(
-        labels.where(learned & F.col("toxic").isNotNull()).select("doc_id", "toxic"), "doc_id"
-    )
-    rows = []
-    for toxic, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN)):
-        rows += labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()
+    known = labels.where(learned & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    picked = [
+        known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        for toxic, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))
+    ]
+    sample = F.broadcast(picked[0].union(picked[1]))
+    rows = documents.select("doc_id", "text").join(sample, "doc_id").orderBy("doc_id", "text").collect()
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
 
 
