@@ -28,15 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.llm.components import connected_components
-from chandlery.llm.workspace import stored
+from chandlery.llm.workspace import small_side, stored
 from chandlery.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 # Least similarity, in percent.
 SIMILAR = 80
 # Cells of the count sketch (four bytes each), whatever the size of the corpus.
-SKETCH_CELLS = 1 << 20
-SKETCH_BLOCKS = 64
+SKETCH_CELLS = 1 << 18
+SKETCH_BLOCKS = 16
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -78,45 +78,53 @@ def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _memberships(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` (null for an empty set) of every document."""
+def _memberships_and_counts(documents: DataFrame) -> DataFrame:
+    """One pass over the texts, with two kinds of rows.
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [(len(s), _set_id(s) if len(s) else None) for s in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([n for n, _ in sets], pa.int64()), pa.array([i for _, i in sets], pa.int64())],
-                ["doc_id", "n_shingles", "set_id"],
-            )
-
-    return documents.mapInArrow(members, "doc_id long, n_shingles long, set_id long")
-
-
-def _count_sketch(documents: DataFrame) -> np.ndarray:
-    """Shingle counts over all documents, added up in a fixed number of cells."""
+    Every document has a row with ``doc_id``, ``n_shingles`` and ``set_id`` (null
+    for an empty set). Every task adds rows with its shingle counts, summed up in
+    a fixed number of cells: ``block``, ``lane`` and ``counts``.
+    """
+    schema = pa.schema(
+        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())]
+        + [("block", pa.int32()), ("lane", pa.int32()), ("counts", pa.binary())]
+    )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(SKETCH_CELLS, np.int64)
         for batch in batches:
+            sizes, ids = [], []
             for shingles in shingle_sets(batch.column(1)):
+                sizes.append(len(shingles))
+                ids.append(_set_id(shingles) if len(shingles) else None)
                 np.add.at(cells, (shingles % np.uint64(SKETCH_CELLS)).astype(np.int64), 1)
+            rows = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
+            nothing = [pa.nulls(len(sizes), field.type) for field in list(schema)[3:]]
+            yield pa.RecordBatch.from_arrays(rows + nothing, schema=schema)
         if cells.any():
             lane = int(cells.sum() % 32)  # spreads the sums of very many tasks
-            blocks = [b.astype("<u4").tobytes() for b in np.split(cells, SKETCH_BLOCKS)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(SKETCH_BLOCKS), pa.int32()), pa.array([lane] * SKETCH_BLOCKS, pa.int32()), pa.array(blocks)],
-                ["block", "lane", "counts"],
-            )
+            counts = [b.astype("<u4").tobytes() for b in np.split(cells, SKETCH_BLOCKS)]
+            nothing = [pa.nulls(SKETCH_BLOCKS, pa.int64())] * 3
+            blocks = [pa.array(range(SKETCH_BLOCKS), pa.int32()), pa.array([lane] * SKETCH_BLOCKS, pa.int32())]
+            yield pa.RecordBatch.from_arrays([*nothing, *blocks, pa.array(counts, pa.binary())], schema=schema)
+
+    return documents.mapInArrow(
+        members, "doc_id long, n_shingles long, set_id long, block int, lane int, counts binary"
+    )
+
+
+def _count_sketch(counts: DataFrame) -> np.ndarray:
+    """Add up the tasks' ``block``, ``lane`` and ``counts``."""
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(SKETCH_CELLS // SKETCH_BLOCKS, np.uint64)
-        for counts in frame["counts"]:
-            total += np.frombuffer(counts, "<u4")
+        for some in frame["counts"]:
+            total += np.frombuffer(some, "<u4")
         total = np.minimum(total, np.uint64(2**32 - 1)).astype("<u4")
         return frame[["block", "lane"]].head(1).assign(counts=[total.tobytes()])
 
     schema = "block int, lane int, counts binary"
-    lanes = documents.mapInArrow(count, schema).groupBy("block", "lane").applyInPandas(add, schema)
+    lanes = counts.groupBy("block", "lane").applyInPandas(add, schema)
     sketch = np.zeros((SKETCH_BLOCKS, SKETCH_CELLS // SKETCH_BLOCKS), np.uint32)
     for row in lanes.groupBy("block").applyInPandas(add, schema).collect():
         sketch[row["block"]] = np.frombuffer(row["counts"], "<u4")
@@ -191,15 +199,18 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     ignored; an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    members = stored(_memberships(texts), "set-members")
-    entries = stored(_prefixes(texts, _count_sketch(texts)), "set-prefixes")
-    # Only shingles of two or more sets can lead to a link.
-    shared = (
-        entries.groupBy("token").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi").select("token")
-    )
-    entries = stored(entries.join(shared, "token", "left_semi").distinct(), "set-index")
+    first_pass = stored(_memberships_and_counts(texts), "set-members")
+    members = first_pass.where("block is null").select("doc_id", "n_shingles", "set_id")
+    sketch = _count_sketch(first_pass.where("block is not null").select("block", "lane", "counts"))
+    prefixes = stored(_prefixes(texts, sketch), "set-prefixes")
+    # Only shingles of two or more sets can lead to a link. Copies in different tasks count twice at first.
+    repeated = stored(prefixes.groupBy("token").count().where("count > 1").select("token"), "set-tokens")
+    entries = stored(prefixes.join(small_side(repeated), "token", "left_semi").distinct(), "set-index")
+    shared = entries.groupBy("token").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi")
+    entries = stored(entries.join(shared.select("token"), "token", "left_semi"), "set-index")
     first_with = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = first_with.join(entries.select("set_id").distinct(), "set_id", "left_semi").select("doc_id").distinct()
+    wanted = small_side(stored(wanted, "set-documents"))
     # Rows with one id may hold other sets too; these match no pair.
     sets = stored(_sets(texts.join(wanted, "doc_id", "left_semi")).dropDuplicates(["set_id"]), "sets")
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chandlery.session import checkpoint_dir
 
@@ -32,3 +33,9 @@ def sent_to_tasks(spark: SparkSession, value) -> Callable:
     """
     packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
     return lambda: pickle.loads(packed.value)
+
+
+def small_side(table: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """Mark a stored table of numbers for a broadcast join if it has at most
+    ``most_rows`` rows (tens of megabytes); a larger one is joined by a shuffle."""
+    return F.broadcast(table) if table.count() <= most_rows else table
