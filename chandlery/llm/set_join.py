@@ -176,8 +176,14 @@ def _sets(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(sets, "set_id long, shingles array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) that are similar, by their whole sets."""
+def _verified(pairs: DataFrame, texts: DataFrame, first_with: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) that are similar, by the whole sets of one
+    document each (``first_with``)."""
+    pairs = stored(pairs, "set-pairs")
+    compared = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    wanted = small_side(stored(first_with.join(compared, "set_id", "left_semi").select("doc_id").distinct(), "set-documents"))
+    # Rows with one id may hold other sets too; these match no pair.
+    sets = stored(_sets(texts.join(wanted, "doc_id", "left_semi")).dropDuplicates(["set_id"]), "sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
     return (
@@ -194,8 +200,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_shingles`` (the set's size) and ``component_id``, the
     smallest ``doc_id`` reachable by links. A document without words links with
-    nothing; documents without an id take part, and get their group's smallest
-    id. Rows that repeat an id are judged one by one. Other columns are
+    nothing; one without an id links only with documents of the same set, and
+    gets their group's smallest id. Rows that repeat an id are judged one by one. Other columns are
     ignored; an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
@@ -209,26 +215,23 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     shared = entries.groupBy("token").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi")
     entries = stored(entries.join(shared.select("token"), "token", "left_semi"), "set-index")
     first_with = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first_with.join(entries.select("set_id").distinct(), "set_id", "left_semi").select("doc_id").distinct()
-    wanted = small_side(stored(wanted, "set-documents"))
-    # Rows with one id may hold other sets too; these match no pair.
-    sets = stored(_sets(texts.join(wanted, "doc_id", "left_semi")).dropDuplicates(["set_id"]), "sets")
 
     # Answers taken over: each set against the best connected set of its largest list.
     connected = entries.groupBy("set_id").agg(F.count(F.lit(1)).alias("lists"))
     hubs = (
         entries.join(connected, "set_id")
         .groupBy("token")
-        .agg(F.count(F.lit(1)).alias("df"), F.max(F.struct("lists", "set_id")).alias("hub"))
+        .agg(F.count(F.lit(1)).alias("df"), F.max(F.struct("lists", "set_id", "n", "rest")).alias("hub"))
     )
     to_hub = (
         entries.join(hubs, "token")
         .where(F.col("set_id") != F.col("hub.set_id"))
+        .where(F.least("rest", "hub.rest") * (100 + SIMILAR) >= SIMILAR * (F.col("n") + F.col("hub.n")))
         .groupBy("set_id")
         .agg(F.max(F.struct("hub.lists", "df", "hub.set_id")).alias("best"))
         .select(F.col("set_id").alias("a"), F.col("best.set_id").alias("b"))
     )
-    links = stored(_verified(to_hub, sets), "set-links")
+    links = stored(_verified(to_hub, texts, first_with), "set-links")
     groups = connected_components(links)
 
     # What is left: sets of different groups, by blocks of the index.
@@ -262,7 +265,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         .select(F.col("set_id").alias("a"), F.col("other_set").alias("b"))
         .distinct()
     )
-    links = links.union(_verified(stored(pairs, "set-pairs"), sets))
+    links = links.union(_verified(pairs, texts, first_with))
     groups = connected_components(links).withColumnRenamed("node", "set_id")
 
     group_of = F.coalesce("component", "set_id")
