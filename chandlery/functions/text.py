@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comma outside double quotes: followed by an even number of quotes up to the end.
-_QUOTE_AWARE_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields while a quoted line is split; no line of text holds it.
+_FIELD_END = "\u0000"
 
 # Value shapes of the type rules.
 BOOLEAN_WORDS = ("true", "false")
@@ -26,9 +26,15 @@ def split_csv_fields(line: Column) -> Column:
     """Fields of one CSV line: split on commas outside double quotes; quotes
     enclosing a field are removed and a doubled quote inside becomes one. An
     unquoted empty field is null, a quoted empty field an empty string.
-    Lines without a quote take the plain split."""
+    Lines without a quote take the plain split. Others are cut at every quote:
+    only the pieces at even places lie outside quotes, so only their commas end
+    a field. The work grows with the line's length, whatever it holds."""
+    pieces = F.transform(
+        F.split(line, '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(_FIELD_END))).otherwise(piece),
+    )
     raw = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
-        F.split(line, _QUOTE_AWARE_COMMA, -1)
+        F.split(F.array_join(pieces, '"'), _FIELD_END, -1)
     )
 
     return F.transform(

@@ -313,7 +313,7 @@ def customer_recency_frequency(orders: DataFrame, as_of) -> DataFrame:
     last order, days from it to ``as_of``, order count and revenue (latest
     version of each order, all statuses). The basis of a recency/frequency
     segmentation of the customer base."""
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = F.lit(as_of.isoformat()).cast("timestamp_ntz")
     o = latest_orders(orders, ["customer_id", "total", "placed_at"]).where(F.col("placed_at") <= ts)
     return o.groupBy("customer_id").agg(
         F.to_date(F.max("placed_at")).alias("last_order_date"),

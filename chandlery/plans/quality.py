@@ -108,7 +108,7 @@ def order_total_sign_profile(orders: DataFrame, columns=MONEY_COLUMNS) -> DataFr
 
 def future_dated_orders(orders: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Rows entered strictly after ``as_of``, and their distinct ids."""
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = F.lit(as_of.isoformat()).cast("timestamp_ntz")
     future = F.col("created_at") > ts
     return orders.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -152,7 +152,7 @@ def salesperson_coverage_by_channel(orders: DataFrame) -> DataFrame:
 def orders_quality_diagnosis(orders: DataFrame, as_of: dt.datetime, output_dir: str | None = None) -> DataFrame:
     """The orders diagnosis as one row; with ``output_dir`` it is exported as
     CSV with a header and every field quoted."""
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = F.lit(as_of.isoformat()).cast("timestamp_ntz")
     fences = fence_values(exact_quantiles(orders, "total", [0.25, 0.75]))
     total = F.col("total").cast("double")
     row = orders.agg(

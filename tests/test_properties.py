@@ -111,3 +111,34 @@ def test_csv_fields_round_trip(spark, table):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
     got = {r.i: list(r.f) for r in df.select("i", split_csv_fields(F.col("line")).alias("f")).collect()}
     assert [got[i] for i in range(len(table))] == table
+
+
+def test_fields_with_very_many_quotes(spark):
+    from pyspark.sql import functions as F
+
+    from chandlery.functions.text import split_csv_fields
+
+    # Made-up line: one field of 100,000 doubled quotes between two plain ones.
+    line = 'a,"' + '""' * 100_000 + ',",b'
+    row = spark.createDataFrame([(line,)], "line string").select(split_csv_fields(F.col("line")).alias("f")).first()
+    assert row["f"] == ["a", '"' * 100_000 + ",", "b"]
+
+
+def test_as_of_does_not_follow_the_process_time_zone(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from chandlery.plans.quality import future_dated_orders
+
+    orders = spark.sql(
+        "select 1L as id, timestamp_ntz'2026-01-01 00:00:00' as created_at, timestamp_ntz'2026-01-01 00:00:00' as updated_at"
+    )
+    as_of = dt.datetime(2025, 12, 31, 23, 59, 59)
+    monkeypatch.setenv("TZ", "America/Sao_Paulo")
+    time.tzset()
+    try:
+        row = future_dated_orders(orders, as_of).first()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert (row["as_of"], row["future_rows"]) == (as_of, 1)
