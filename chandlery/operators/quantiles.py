@@ -1,56 +1,72 @@
 """Exact and approximate quantiles with interquartile-range fences.
 
 ``exact_quantiles`` gives the linear-interpolation quantile (position
-p * (n - 1) in ascending order, from 0) without holding the column in one
-task. A ``percentile_approx`` sketch with relative rank error ``1/accuracy``
-first brackets each target rank between two values; one more aggregation
-counts the rows below the bracket and collects only the values inside it,
-about ``6 n / accuracy`` of them (the row count is read first, one small job). The exact order statistics are then picked
-from the sorted bracket. All of it is one lazy plan of scalar subqueries; if
-the sketch ever misses (it cannot by its guarantee), the result is null and
-the caller retries with a wider bracket.
+p * (n - 1) in ascending order, from 0) by narrowing histograms. Each pass
+splits the value ranges that hold a wanted rank into equal cells and counts the
+rows of every cell, with its least and greatest value. A cell whose two values
+are equal gives the rank's value; any other is split again in the next pass.
+Counts combine map-side, so no task or driver holds more than the cells,
+however many rows there are and however many of them are tied.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _order_stat(sorted_band: Column, below: Column, rank: Column) -> Column:
-    """Value of 0-based ``rank`` given the sorted bracket and the count below it."""
-    idx = rank - below + 1
-    return F.when((idx >= 1) & (idx <= F.size(sorted_band)), F.element_at(sorted_band, idx.cast("int")))
-
-
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], accuracy: int = 1_000_000) -> DataFrame:
-    """One row with ``q0, q1, ...`` (doubles) for ``probs``, plus ``rows``."""
-    x = F.col(column)
-    count = int(df.select(F.count(x)).first()[0])
-    # The bracket spans the sketch's rank error plus a few ranks, so it always
-    # holds both order statistics around each position.
-    eps = 3.0 / accuracy + 3.0 / max(count, 1)
-    edges = sorted({max(0.0, p - eps) for p in probs} | {min(1.0, p + eps) for p in probs})
-    sketch = df.select(F.percentile_approx(x, edges, accuracy).alias("e")).scalar()
-    n = F.lit(count)
-    aggs = [F.count(x).alias("rows")]
-    for i, p in enumerate(probs):
-        lo = F.element_at(sketch, edges.index(max(0.0, p - eps)) + 1)
-        hi = F.element_at(sketch, edges.index(min(1.0, p + eps)) + 1)
-        aggs.append(F.count_if(x < lo).alias(f"below{i}"))
-        aggs.append(F.sort_array(F.collect_list(F.when((x >= lo) & (x <= hi), x))).alias(f"band{i}"))
-    stats = df.agg(*aggs)
-    out = [F.col("rows")]
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (n - 1)
-        r0 = F.floor(pos)
-        frac = pos - r0
-        v0 = _order_stat(F.col(f"band{i}"), F.col(f"below{i}"), r0).cast("double")
-        v1 = _order_stat(F.col(f"band{i}"), F.col(f"below{i}"), F.least(r0 + 1, n - 1)).cast("double")
-        out.append(F.when(n > 0, v0 + frac * (v1 - v0)).alias(f"q{i}"))
-    return stats.select(*out)
+def _values_at(df: DataFrame, column: str, ranks: set[int], low: float, high: float, cells: int) -> dict[int, float]:
+    """The values at 0-based ``ranks`` of a column of finite numbers between ``low`` and ``high``."""
+    x = F.col(column).cast("double")
+    found: dict[int, float] = {}
+    # Value ranges still to split: (least, greatest) -> the rows below and the ranks inside.
+    ranges = {(low, high): (0, ranks)}
+    while ranges:
+        for (least, greatest), (_below, inside) in list(ranges.items()):
+            if least == greatest:
+                found.update(dict.fromkeys(inside, least))
+                del ranges[least, greatest]
+        if not ranges:
+            break
+        cell = F.lit(None).cast("struct<least:double,cell:int>")
+        for least, greatest in ranges:
+            place = F.floor((x - F.lit(least)) / F.lit(greatest - least) * cells).cast("int")
+            cell = F.when(x.between(least, greatest), F.struct(F.lit(least).alias("least"), place.alias("cell"))).otherwise(cell)
+        counts = (
+            df.select(x.alias("x"), cell.alias("at"))
+            .where("at is not null")
+            .groupBy("at")
+            .agg(F.count("x").alias("n"), F.min("x").alias("least"), F.max("x").alias("greatest"))
+            .collect()
+        )
+        narrower = {}
+        for (least, _greatest), (below, inside) in ranges.items():
+            for r in sorted((r for r in counts if r["at"]["least"] == least), key=lambda r: r["least"]):
+                here = {rank for rank in inside if below <= rank < below + r["n"]}
+                if here:
+                    narrower[r["least"], r["greatest"]] = (below, here)
+                below += r["n"]
+        ranges = narrower
+    return found
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], cells: int = 4096) -> DataFrame:
+    """One row with ``q0, q1, ...`` (doubles) for ``probs``, plus ``rows``, the
+    column's values that are not null; without any, the quantiles are null."""
+    x = F.col(column).cast("double")
+    n, low, high = df.agg(F.count(x), F.min(x), F.max(x)).first()
+    places = [p * (n - 1) for p in probs]
+    ranks = {r for place in places for r in (math.floor(place), math.ceil(place))}
+    values = _values_at(df, column, ranks, low, high, cells) if n else {}
+    out = [F.lit(n).cast("bigint").alias("rows")]
+    for i, place in enumerate(places):
+        v0, v1 = values.get(math.floor(place)), values.get(math.ceil(place))
+        q = v0 + (place - math.floor(place)) * (v1 - v0) if n else None
+        out.append(F.lit(q).cast("double").alias(f"q{i}"))
+    return df.sparkSession.range(1).select(*out)
 
 
 def approx_quartiles(df: DataFrame, column: str, accuracy: int = 10_000) -> DataFrame:

@@ -38,11 +38,13 @@ def require_product_name(products: DataFrame, product_name: str) -> None:
 
 def _named_lines(orders, items, variants, products, product_name: str | None) -> DataFrame:
     """Lines with their order's sale time and the product's name; restricted
-    to one name when given (the name filter reaches the products scan and the
-    variant set is then tiny)."""
+    to one name when given: only lines of the name's variants then reach the
+    deduplication and the join with the orders."""
     p = products.select("id", "name")
     if product_name is not None:
         p = p.where(F.col("name") == product_name)
+        named = variants.join(p.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+        items = items.join(named.select(F.col("id").alias("product_variant_id")), "product_variant_id", "left_semi")
     lines = order_lines(orders, items, ["placed_at"], ["product_variant_id", "quantity"])
     return with_product(with_variant_product(lines, variants), p, ["name"])
 
@@ -175,6 +177,10 @@ def forecast_summary(
     """Mean absolute error, rounded forecast total (halves to even) and actual
     total of one name's test months."""
     scored = demand_forecast(orders, items, variants, products, product_name, test_months, window, end_month)
+    return _summary(scored, product_name)
+
+
+def _summary(scored: DataFrame, product_name: str) -> DataFrame:
     return scored.agg(
         F.avg("abs_error").alias("mae"),
         F.bround(F.sum("forecast"), 0).cast("bigint").alias("forecast_sum"),
@@ -198,7 +204,9 @@ def product_demand_forecast(
     forecasts, and the score (as ``forecast_summary``); with ``output_dir``
     both are written there as Parquet."""
     require_product_name(products, product_name)
-    series = with_trailing_mean(monthly_units(orders, items, variants, products, end_month, product_name), window)
+    # One row per month, computed once for both results.
+    units = materialize(monthly_units(orders, items, variants, products, end_month, product_name))
+    series = with_trailing_mean(units, window)
     is_test = F.col("month").isin(list(test_months))
     rows = (
         series.select(month_label("month_date").alias("month"), "month_date", "units", "forecast")
@@ -212,9 +220,9 @@ def product_demand_forecast(
         )
         .orderBy("month")
     )
-    summary = forecast_summary(orders, items, variants, products, product_name, test_months, window, end_month)
+    names = orders.sparkSession.createDataFrame([(product_name,)], "product_name string")
+    summary = _summary(_scored_test_months(units, names, test_months, window), product_name)
     if output_dir:
-        rows = materialize(rows)
         rows.write.mode("overwrite").parquet(f"{output_dir}/series")
         summary.write.mode("overwrite").parquet(f"{output_dir}/score")
     return rows, summary

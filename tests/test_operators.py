@@ -97,12 +97,27 @@ def test_exact_quantiles_match_numpy(spark, n):
     rng = np.random.default_rng(n)
     values = [D(str(round(float(v), 2))) for v in rng.choice(rng.lognormal(5, 2, size=max(1, n // 3)), size=n)]
     df = spark.createDataFrame([(v,) for v in values], "total decimal(12,2)")
-    r = exact_quantiles(df, "total", [0.25, 0.75], accuracy=100).first()
+    r = exact_quantiles(df, "total", [0.25, 0.75], cells=10).first()
     expected = np.percentile([float(v) for v in values], [25, 75], method="linear")
     assert r.rows == n
     assert r.q0 == pytest.approx(expected[0], rel=1e-12) and r.q1 == pytest.approx(expected[1], rel=1e-12)
 
 
+def test_exact_quantiles_with_most_rows_tied(spark):
+    values = [D("7.25")] * 5000 + [D("-3.10"), D("7.24"), D("7.26"), D("900000000.01"), None]
+    df = spark.createDataFrame([(v,) for v in values], "total decimal(12,2)")
+    assert tuple(exact_quantiles(df, "total", [0.0, 0.25, 0.75, 1.0]).first()) == (5004, -3.1, 7.25, 7.25, 900000000.01)
+    assert tuple(exact_quantiles(df.where("total is null"), "total", [0.5]).first()) == (0, None)
+
+
+def test_single_product_lines_are_filtered_before_they_are_shuffled(spark):
+    t = _golden(spark, {"2025-12": 22})
+    lines = forecast._named_lines(t.store_orders, t.order_items, t.product_variants, t.products, "Golden")
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    # The plan is a tree written from the top: the deduplication stands above the variants' semi join.
+    assert plan.index("Aggregate [") < plan.index("Join LeftSemi")
+
+
 def test_approx_quartiles_rank_error(spark):
     values = list(range(20_000))
     random.Random(3).shuffle(values)
