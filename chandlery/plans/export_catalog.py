@@ -33,7 +33,9 @@ from chandlery.functions.text import (
     is_blank,
     strip,
 )
-from chandlery.sources.export import csv_lines, data_lines, headers, raw_cells
+from chandlery.session import job_folder
+from chandlery.sources.export import csv_lines, data_lines, headers, raw_cells, table_lines
+from chandlery.sources.publish import current_version, new_version, publish, read_published, version_path
 from chandlery.sources.tables import Tables
 
 # Column-name words that keep a column as text whatever its values look like.
@@ -378,12 +380,11 @@ def export_typed_read(lines: DataFrame, with_line_no: bool = False) -> dict[str,
     column, to build the projections; the data stays distributed."""
     c = csv_lines(lines)
     catalog = export_schema_inference(c).collect()
-    d = data_lines(c)
     out = {}
-    for table in sorted({r["table_name"] for r in catalog}):
+    for table, own_lines in table_lines(c).items():
         rows = [r for r in catalog if r["table_name"] == table]
         first = ["line_no"] if with_line_no else []
-        out[table] = d.where(F.col("table_name") == table).select(*first, *typed_columns(rows, F.col("fields")))
+        out[table] = data_lines(own_lines).select(*first, *typed_columns(rows, F.col("fields")))
     return out
 
 
@@ -407,6 +408,22 @@ def typed_records(lines: DataFrame) -> DataFrame:
     return out
 
 
+def store_export_schema(lines: DataFrame, folder: str) -> None:
+    """Infer the column catalog and the references once and publish both
+    together under ``folder``, for loads to read with ``stored_export_schema``."""
+    spark = lines.sparkSession
+    c = csv_lines(lines)
+    version = new_version(after=current_version(spark, folder))
+    export_schema_inference(c).write.parquet(version_path(folder, version, "columns"))
+    export_infer_foreign_keys(c).write.parquet(version_path(folder, version, "references"))
+    publish(spark, folder, version)
+
+
+def stored_export_schema(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The newest column catalog and references stored under ``folder``."""
+    return read_published(spark, folder, "columns"), read_published(spark, folder, "references")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -419,7 +436,10 @@ def export_raw_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_schema_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_schema_inference(_lines(spark, data_dir))
+    """Infer the export's schema, keep it for the typed load and return the column catalog."""
+    folder = job_folder(spark, "export_schema", data_dir)
+    store_export_schema(_lines(spark, data_dir), folder)
+    return stored_export_schema(spark, folder)[0]
 
 
 def export_infer_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:

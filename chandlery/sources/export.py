@@ -9,9 +9,10 @@ all partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.text import is_blank, split_csv_fields
@@ -116,25 +117,41 @@ def load_dry_run(lines: DataFrame, required: Sequence[str] | None = None) -> Dat
     return listing.unionByName(total)
 
 
+def table_lines(lines: DataFrame) -> dict[str, DataFrame]:
+    """The lines of each table's files, by table name. Their filter compares the
+    stored file name, so the scan skips what belongs to other tables."""
+    names: dict[str, list[str]] = {}
+    for r in lines.select("file_name", table_name_of(F.col("file_name")).alias("table_name")).distinct().collect():
+        names.setdefault(r["table_name"], []).append(r["file_name"])
+    return {table: lines.where(F.col("file_name").isin(files)) for table, files in sorted(names.items())}
+
+
 def read_csv_folder(spark, folder: str) -> DataFrame:
     """Read a folder of exported CSV files (extension in any case, not
-    recursive) into the line layout the export jobs use:
-    ``file_name, line_no, line`` with lines numbered from 1.
+    recursive) into the line layout the export jobs use: ``file_name, line_no,
+    line``. Line numbers ascend within a file and are unique in it.
 
-    Each file is read whole by one task (a line number needs the file's start),
-    so an export split into many moderate files reads in parallel. Line ends
-    may be LF or CRLF.
+    Large files are read in splits, by several tasks. A line's number is the
+    position in bytes where its split starts plus its place in the split: a
+    split has no more lines than bytes, so the next one starts higher. Files of
+    one split have their lines numbered from 1. Line ends may be LF or CRLF.
     """
-    pattern = folder.rstrip("/") + "/*.[cC][sS][vV]"
-    files = spark.read.text(pattern, wholetext=True).select(
+    lines = spark.read.text(folder.rstrip("/") + "/*.[cC][sS][vV]").select(
         F.url_decode(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)).alias("file_name"),
-        F.split(F.regexp_replace(F.col("value"), "\r\n", "\n"), "\n", -1).alias("lines"),
-    )
-    numbered = files.select("file_name", F.posexplode("lines").alias("pos", "line"))
-    # A final line break leaves one empty trailing element, which is not a line.
-    last = F.max("pos").over(Window.partitionBy("file_name"))
-    return (
-        numbered.withColumn("_last", last)
-        .where(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
-        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").alias("line"),
     )
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, place = None, 0
+        for batch in batches:
+            numbers = []
+            for now in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                place = place + 1 if now == split else 1
+                split = now
+                # A line that begins where a split ends still belongs to it.
+                numbers.append(now[1] + place + (now[1] > 0))
+            columns = [batch.column(0), pa.array(numbers, pa.int64()), batch.column(2)]
+            yield pa.RecordBatch.from_arrays(columns, ["file_name", "line_no", "line"])
+
+    return lines.mapInArrow(number, "file_name string, line_no long, line string")
