@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.llm.components import connected_components
+from chandlery.llm.words import pieces, word_hashes
 from chandlery.llm.workspace import small_side, stored
 from chandlery.sources.tables import read_table
 
@@ -37,6 +38,21 @@ SIMILAR = 80
 # Cells of the count sketch (four bytes each), whatever the size of the corpus.
 SKETCH_CELLS = 1 << 18
 SKETCH_BLOCKS = 16
+# Bytes of text hashed together, at eight times their memory for each step.
+HASHED_AT_ONCE = 1 << 20
+
+
+def _byte_codes() -> np.ndarray:
+    """An odd 64-bit code for each byte; A to Z share those of a to z, white space has 0."""
+    codes = np.array(
+        [int.from_bytes(hashlib.blake2b(bytes([b]).lower(), digest_size=8).digest(), "little") | 1 for b in range(256)],
+        np.uint64,
+    )
+    codes[[0x20, *range(0x09, 0x0E)]] = 0
+    return codes
+
+
+BYTE_CODES = _byte_codes()
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -45,24 +61,24 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     Words stand between ASCII white space, A to Z in lower case. Fewer than five
     words make one shingle; a text without words, or null, has none.
     """
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    ends = words.offsets.to_numpy() - words.offsets[0].as_py()
-    coded = words.flatten().dictionary_encode()
-    hashes = pd.util.hash_array(np.array(coded.dictionary.to_pylist(), dtype=object), categorize=False)
-    codes = coded.indices.to_numpy()
-    filled = np.array([w != "" for w in coded.dictionary.to_pylist()], bool)[codes]
-    # Splitting leaves empty words at a text's ends.
-    ends = np.concatenate([[0], np.cumsum(filled)])[ends]
-    hashed = hashes[codes[filled]]
-    runs = max(0, len(hashed) - SHINGLE_WORDS + 1)
-    rolled = _mixed([hashed[k : k + runs] for k in range(SHINGLE_WORDS)], runs)
-    for start, end in zip(ends, ends[1:]):
-        if end - start >= SHINGLE_WORDS:
-            yield np.unique(rolled[start : end - SHINGLE_WORDS + 1])
-        elif end > start:
-            yield _mixed([hashed[i : i + 1] for i in range(start, end)], 1)
-        else:
-            yield np.zeros(0, np.uint64)
+    if not len(texts):
+        return
+    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    for low, high in pieces(bounds, HASHED_AT_ONCE):
+        own = bounds[low : high + 1] - bounds[low]
+        hashed, starts, _ = word_hashes(BYTE_CODES[data[bounds[low] : bounds[high]]], own)
+        runs = max(0, len(hashed) - SHINGLE_WORDS + 1)
+        rolled = _mixed([hashed[k : k + runs] for k in range(SHINGLE_WORDS)], runs)
+        words = np.searchsorted(starts, own)
+        for a, b in zip(words, words[1:]):
+            if b - a >= SHINGLE_WORDS:
+                yield np.unique(rolled[a : b - SHINGLE_WORDS + 1])
+            elif b > a:
+                yield _mixed([hashed[i : i + 1] for i in range(a, b)], 1)
+            else:
+                yield np.zeros(0, np.uint64)
 
 
 def _mixed(words: list[np.ndarray], length: int) -> np.ndarray:
