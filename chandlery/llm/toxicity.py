@@ -19,11 +19,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.llm.workspace import sent_to_tasks
-from chandlery.llm.words import ranges, split_words
+from chandlery.llm.words import pieces, ranges, split_words
 from chandlery.sources.tables import read_table
 
 WINDOW, STRIDE = 32, 16
@@ -42,13 +43,16 @@ EPOCHS = 4
 LEARNING_RATE = 0.01
 # Windows scored at a time.
 SCORED_AT_ONCE = 2048
+# Characters of text whose words are looked up together.
+SCORED_CHARACTERS = 6_000_000
 
 
 def character_groups(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Every four bytes in a row of each word, between marks for its start and
     end, as integers, and the word each belongs to."""
-    joined = np.frombuffer("".join(f"<{w}>>>" for w in words).encode("utf-8", "replace"), np.uint8).astype(np.uint32)
-    lengths = np.array([len(w.encode("utf-8", "replace")) + 4 for w in words], np.int64)
+    marked = pa.array([f"<{w}>>>" for w in words], pa.string())
+    lengths = pc.binary_length(marked).to_numpy(zero_copy_only=False)
+    joined = np.frombuffer(marked.buffers()[2] or b"", np.uint8).astype(np.uint32)[: int(lengths.sum())]
     owner = np.repeat(np.arange(len(words)), lengths)
     grams = joined[:-3] << 24 | joined[1:-2] << 16 | joined[2:-1] << 8 | joined[3:]
     inside = owner[:-3] == owner[3:]
@@ -64,7 +68,10 @@ def windows_of(start: int, end: int) -> list[tuple[int, int]]:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    x = np.tanh(x / 2)
+    x /= 2
+    x += 0.5
+    return x
 
 
 class ToxicityNetwork:
@@ -111,24 +118,37 @@ class ToxicityNetwork:
 
     # The network on windows: at[window, step] is a row of vectors, live tells real words from filling.
 
-    def _run(self, side: str, inputs: np.ndarray, at: np.ndarray, live: np.ndarray, keep: bool):
-        h, state = HIDDEN, np.zeros((len(at), HIDDEN), np.float32)
-        projected = inputs @ self.w[f"{side}_in"] + self.w[f"{side}_bias"]
-        states, kept = np.zeros((at.shape[1], len(at), h), np.float32), []
+    def projected(self, inputs: np.ndarray) -> dict[str, list[np.ndarray]]:
+        """What each input vector adds to the update gate, the reset gate and the new state, both ways."""
+        return {
+            side: [
+                inputs @ part + bias
+                for part, bias in zip(np.split(self.w[f"{side}_in"], 3, axis=1), np.split(self.w[f"{side}_bias"], 3))
+            ]
+            for side in ("ahead", "back")
+        }
+
+    def _run(self, side: str, projected: list[np.ndarray], at: np.ndarray, live: np.ndarray, keep: bool):
+        recurrent = [np.ascontiguousarray(part) for part in np.split(self.w[f"{side}_state"], 3, axis=1)]
+        state = np.zeros((len(at), HIDDEN), np.float32)
+        states, kept = np.zeros((at.shape[1], len(at), HIDDEN), np.float32), []
+        full = live.all(axis=0)
         for t in range(at.shape[1]) if side == "ahead" else reversed(range(at.shape[1])):
-            x, u = projected[at[:, t]], state @ self.w[f"{side}_state"]
-            gates = _sigmoid(x[:, : 2 * h] + u[:, : 2 * h])
-            new = np.tanh(x[:, 2 * h :] + gates[:, h:] * u[:, 2 * h :])
-            stay = 1 - (1 - gates[:, :h]) * live[:, t, None]
+            now = np.ascontiguousarray(at[:, t])
+            update = _sigmoid(projected[0].take(now, axis=0) + state @ recurrent[0])
+            reset = _sigmoid(projected[1].take(now, axis=0) + state @ recurrent[1])
+            reset_input = state @ recurrent[2]
+            new = np.tanh(projected[2].take(now, axis=0) + reset * reset_input)
+            stay = update if full[t] else 1 - (1 - update) * live[:, t, None]
             if keep:
-                kept.append((t, state, gates, new, u[:, 2 * h :], stay))
-            state = stay * state + (1 - stay) * new
+                kept.append((t, state, update, reset, new, reset_input, stay))
+            state = new + stay * (state - new)
             states[t] = state
         return states, kept
 
-    def forward(self, inputs: np.ndarray, at: np.ndarray, live: np.ndarray, keep: bool = False):
-        ahead, kept_ahead = self._run("ahead", inputs, at, live, keep)
-        back, kept_back = self._run("back", inputs, at, live, keep)
+    def forward(self, projected: dict[str, list[np.ndarray]], at: np.ndarray, live: np.ndarray, keep: bool = False):
+        ahead, kept_ahead = self._run("ahead", projected["ahead"], at, live, keep)
+        back, kept_back = self._run("back", projected["back"], at, live, keep)
         states = np.concatenate([ahead, back], axis=2)
         hidden = np.tanh(states @ self.w["attend"])
         weight = np.where(live.T > 0, hidden @ self.w["attend_to"], -1e9)
@@ -141,7 +161,7 @@ class ToxicityNetwork:
     def gradients(self, features: tuple, at: np.ndarray, live: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross entropy of a batch of windows."""
         w, h, inputs = self.w, HIDDEN, self.vectors(features)
-        scores, (states, hidden, weight, pooled, kept_ahead, kept_back) = self.forward(inputs, at, live, keep=True)
+        scores, (states, hidden, weight, pooled, kept_ahead, kept_back) = self.forward(self.projected(inputs), at, live, keep=True)
         error = (scores - labels).astype(np.float32) / len(labels)
         grad = {"out": pooled.T @ error, "bias": error.sum(keepdims=True)}
         d_pooled = error[:, None] * w["out"]
@@ -160,9 +180,8 @@ class ToxicityNetwork:
             d_state = np.zeros((len(at), h), np.float32)
             d_recurrent = np.zeros_like(recurrent)
             d_steps = np.zeros((at.shape[1], len(at), 3 * h), np.float32)
-            for t, before, gates, new, reset_input, stay in reversed(kept):
+            for t, before, update, reset, new, reset_input, stay in reversed(kept):
                 d_state = d_state + own[t]
-                update, reset = gates[:, :h], gates[:, h:]
                 d_new = d_state * (1 - stay) * (1 - new**2)
                 d_update = d_state * (before - new) * live[:, t, None] * update * (1 - update)
                 d_reset = d_new * reset_input * reset * (1 - reset)
@@ -185,10 +204,10 @@ class ToxicityNetwork:
     # Scores of texts.
 
     def window_scores(self, inputs: np.ndarray, codes: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(windows))
+        found, projected = np.zeros(len(windows)), self.projected(inputs)
         for i in range(0, len(windows), SCORED_AT_ONCE):
             at, live = _laid_out(codes, windows[i : i + SCORED_AT_ONCE])
-            found[i : i + SCORED_AT_ONCE] = self.forward(inputs, at, live)[0]
+            found[i : i + SCORED_AT_ONCE] = self.forward(projected, at, live)[0]
         return found
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -316,7 +335,8 @@ def score_texts(documents: DataFrame, network: ToxicityNetwork) -> DataFrame:
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = unpack()
         for texts in batches:
-            found = [model.score(pa.array(texts[i : i + 500], pa.string())) for i in range(0, len(texts), 500)]
+            ends = np.append(0, np.cumsum(texts.str.len().fillna(0).to_numpy(np.int64)))
+            found = [model.score(pa.array(texts[a:b], pa.string())) for a, b in pieces(ends, SCORED_CHARACTERS)]
             yield pd.Series(np.concatenate(found) if found else [], dtype="float64")
 
     return documents.withColumn("_toxicity", toxicity("text"))
