@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.operators.orders import latest_orders
+from chandlery.operators.orders import distinct_lines, latest_orders
 from chandlery.plans.customers import customer_profit_top, loyal_customers
 from chandlery.plans.forecast import DEFAULT_PRODUCT, product_demand_forecast
 from chandlery.plans.recommend import DEFAULT_ANCHOR, customer_product_interactions, similar_products
@@ -25,6 +25,9 @@ from chandlery.sources.tables import Tables
 # Weekday labels of the weekday section, Monday first.
 WEEKDAY_LABELS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
+# What the sections read of an order line.
+LINE_COLUMNS = ("product_variant_id", "quantity", "unit_price", "line_total")
+
 
 def _field(name: str):
     return lambda x: x[name]
@@ -41,15 +44,16 @@ def _packed(df: DataFrame, order: str, fields: dict[str, str], descending: bool
     return packed.scalar()
 
 
-def dashboard_sections(t: Tables, product_name: str = DEFAULT_PRODUCT, anchor_name: str = DEFAULT_ANCHOR) -> DataFrame:
-    """The nine dashboard sections as columns of a single row.
-
-    The latest version of every order is computed once and kept, hash
-    partitioned by id: each section's own latest-version step then finds the
-    rows already clustered and runs without another exchange.
-    """
-    orders = latest_orders(t.store_orders).persist(StorageLevel.MEMORY_AND_DISK)
-    items, variants, products = t.order_items, t.product_variants, t.products
+def dashboard_sections(
+    t: Tables,
+    orders: DataFrame,
+    items: DataFrame,
+    product_name: str = DEFAULT_PRODUCT,
+    anchor_name: str = DEFAULT_ANCHOR,
+) -> DataFrame:
+    """The nine dashboard sections as columns of a single row, from the given
+    orders and order lines and the other tables of ``t``."""
+    variants, products = t.product_variants, t.products
     kpis = sales_kpis(orders, t.customers).select(F.struct("*").alias("s")).scalar()
     trend = _packed(
         monthly_revenue_by_channel(orders),
@@ -142,11 +146,21 @@ def dashboard_sections(t: Tables, product_name: str = DEFAULT_PRODUCT, anchor_na
 
 def sales_dashboard_report(t: Tables, output_path: str | None = None, **names) -> DataFrame:
     """The dashboard document as one row; with ``output_path`` it is also
-    written there as JSON (UTF-8, nulls kept)."""
-    doc = dashboard_sections(t, **names)
+    written there as JSON (UTF-8, nulls kept).
+
+    The latest version of every order and the distinct lines are computed once
+    and kept, both partitioned by order id: the sections then find repeats and
+    join lines to their order without shuffling either table again. Both are
+    released when the document is complete.
+    """
+    orders = latest_orders(t.store_orders).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = distinct_lines(t.order_items, LINE_COLUMNS).repartition("order_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        doc = materialize(dashboard_sections(t, orders, lines, **names))
+    finally:
+        orders.unpersist()
+        lines.unpersist()
     if output_path:
-        # One row: materialise it once, then write and return the same data.
-        doc = materialize(doc)
         write_json_document(doc.coalesce(1), output_path)
     return doc
 
