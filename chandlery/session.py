@@ -66,18 +66,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` when none is set.
-
-    Meant for tests and local runs; on a cluster the setting is always present.
-    """
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return spark.sparkContext.getCheckpointDir() or fallback
-
-
 def output_root(spark: SparkSession) -> str:
     """Folder under the checkpoint location where jobs write their own tables."""
     return checkpoint_dir(spark).rstrip("/") + "/chandlery"

@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from chandlery.session import ensure_checkpoint_dir, local_session
+from chandlery.session import local_session
 
 
 def data_root() -> str:
@@ -25,7 +25,7 @@ def data_root() -> str:
 def spark():
     session = local_session(cores="*", shuffle_partitions=8)
     scratch = tempfile.mkdtemp(prefix="chandlery-test-")
-    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
+    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
