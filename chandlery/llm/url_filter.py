@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chandlery.llm.workspace import stored
 from chandlery.sources.tables import read_table
 
 # Verdict, host and path prefix of each rule.
@@ -30,9 +31,8 @@ RULES = (
 # Words that mark a host as unwanted in the training sample.
 UNWANTED = ("adult", "ads", "bet", "bets", "casino", "gambling", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
-# Most addresses and pages the two models are fitted on.
+# Most addresses that the classifier is fitted on.
 SAMPLE_URLS = 50_000
-SAMPLE_PAGES = 500
 LONGEST_WORD = 20
 
 
@@ -79,10 +79,13 @@ def split_words(name: str, costs: dict[str, float], unknown: float) -> list[str]
 
 
 class UrlModel:
-    """Word costs and the log-odds of each word for unwanted addresses."""
+    """Word costs and the log-odds of each word for unwanted addresses.
 
-    def __init__(self, word_counts: Counter, urls: list[tuple[str, str]]):
-        total = sum(word_counts.values()) + 1
+    ``other_words`` is the number of counted words that ``word_counts`` leaves out.
+    """
+
+    def __init__(self, word_counts: Counter, urls: list[tuple[str, str]], other_words: int = 0):
+        total = sum(word_counts.values()) + other_words + 1
         self.costs = {w: math.log(total / n) for w, n in word_counts.items()}
         self.unknown = math.log(total) + 1
         self._split: dict[str, list[str]] = {}
@@ -120,26 +123,45 @@ class UrlModel:
         return self.prior + sum(self.odds.get(w, 0.0) for w in self.words(host, path))
 
 
+def page_word_counts(pages: DataFrame) -> DataFrame:
+    """``word`` and ``count``: how often each word stands in the texts of all pages."""
+    text = F.lower(F.regexp_replace("html", "(?s)<[^>]*>", " "))
+    words = pages.select(F.explode(F.split(text, "[^a-z]+")).alias("word"))
+    return words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
+
+
+def _pieces_of_addresses(pages: DataFrame) -> DataFrame:
+    """Each ``word`` that a run of letters in some address could hold."""
+    host, path = host_and_path(F.col("url"))
+    runs = pages.select(F.explode(F.split(F.lower(F.concat_ws("/", host, path)), "[^a-z]+")).alias("run")).distinct()
+    pieces = F.expr(
+        f"flatten(transform(sequence(1, length(run) - 1), i -> "
+        f"transform(sequence(2, least({LONGEST_WORD}, length(run) - i + 1)), n -> substring(run, i, n))))"
+    )
+    return runs.where(F.length("run") > 1).select(F.explode(pieces).alias("word")).distinct()
+
+
 def fit_url_model(pages: DataFrame) -> UrlModel:
-    """Fit both models on at most ``SAMPLE_URLS`` addresses and the words of
-    at most ``SAMPLE_PAGES`` pages, picked by hash. Addresses whose host holds a
-    word of ``UNWANTED`` are the positive examples."""
+    """Fit the segmentation on the words of all pages, and the classifier on at
+    most ``SAMPLE_URLS`` addresses, picked by hash. Addresses whose host holds a
+    word of ``UNWANTED`` are the positive examples.
+
+    Of the counted words, only those that occur in an address are kept; the
+    others can be no part of a split and only add to the total.
+    """
     host, path = host_and_path(F.col("url"))
     urls = (
         pages.select(host.alias("host"), path.alias("path")).orderBy(F.xxhash64("host", "path")).limit(SAMPLE_URLS).collect()
     )
-    texts = (
-        pages.select(F.substring(F.regexp_replace("html", "(?s)<[^>]*>", " "), 1, 20_000).alias("t"))
-        .limit(SAMPLE_PAGES)
-        .collect()
-    )
-    counts = Counter({w: 50 for w in UNWANTED})
-    for row in texts:
-        counts.update(w for w in re.findall(r"[a-z]+", (row["t"] or "").lower()) if 1 < len(w) <= LONGEST_WORD)
+    counted = stored(page_word_counts(pages), "page-words")
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    counts = Counter(dict(map(tuple, counted.join(_pieces_of_addresses(pages), "word", "left_semi").collect())))
+    other_words = total - sum(counts.values())
+    counts.update({w: 50 for w in UNWANTED})
     for row in urls:
         if "-" in row["host"]:
             counts.update(w for w in re.split(r"[.-]+", row["host"].rpartition(".")[0]) if 1 < len(w) <= LONGEST_WORD)
-    return UrlModel(counts, [tuple(r) for r in urls])
+    return UrlModel(counts, [tuple(r) for r in urls], other_words)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: tuple = RULES) -> DataFrame:
