@@ -114,7 +114,7 @@ class UrlModel:
             if part not in self._split:
                 if len(self._split) > 100_000:
                     self._split.clear()
-                self._split[part] = split_words(part[:2000], self.costs, self.unknown) + [part[2000:]] * (len(part) > 2000)
+                self._split[part] = split_words(part, self.costs, self.unknown)
             found += self._split[part]
         return found
 
