@@ -1,9 +1,10 @@
 """Remove passages of lines that occurred earlier in the corpus.
 
-Every run of three consecutive lines is hashed. A run seen before, in an
-earlier document or higher up in the same one, is a repeat; all lines covered
-by repeats go. Because the windows overlap, a longer repeated passage is
-covered from its first line to its last.
+Every run of three consecutive lines is hashed, and every single line or pair of
+lines that holds over 50 words. A run seen before, in an earlier document or
+higher up in the same one, is a repeat; all lines covered by repeats go. Because
+the windows overlap, a longer repeated passage is covered from its first line to
+its last.
 """
 
 from __future__ import annotations
@@ -15,6 +16,32 @@ from chandlery.llm.workspace import stored
 from chandlery.sources.tables import read_table
 
 WINDOW_LINES = 3
+# Fewer lines are a passage of their own if they hold more words than this.
+SHORT_PASSAGE_WORDS = 50
+
+
+def _windows() -> str:
+    """The windows of column ``filled``, as SQL.
+
+    A window is left out where smaller ones cover all its lines: these occurred
+    earlier whenever it did.
+    """
+    lines = [f"get(filled, i + {k})" for k in range(WINDOW_LINES)]
+
+    def window(length: int) -> str:
+        run = [f"{line}.line" for line in lines[:length]]
+        covered = ", ".join(f"{line}.at" for line in lines[:length])
+        return (
+            f"struct(xxhash64({', '.join(run)}) as h1, xxhash64({', '.join(run[::-1])}, {length}) as h2, "
+            f"array({covered}) as covered)"
+        )
+
+    a, b, c = (f"{line}.words" for line in lines)
+    many = SHORT_PASSAGE_WORDS
+    single = f"case when {a} > {many} then {window(1)} end"
+    pair = f"case when {a} + {b} > {many} and least({a}, {b}) <= {many} then {window(2)} end"
+    triple = f"case when {c} is not null and least({a} + {b}, {b} + {c}) <= {many} then {window(3)} end"
+    return f"flatten(transform(sequence(0, size(filled) - 1), i -> array_compact(array({single}, {pair}, {triple}))))"
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -23,8 +50,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     Lines are compared without surrounding white space; blank lines belong to
     no window and stay. The first occurrence, by ``doc_id`` and then by line, is
     kept. Rows with equal id and text count as one document and change alike. A
-    text of fewer than three filled lines, an empty text and a null text stay
-    as they are, and a document that only repeats earlier ones ends up with
+    text of fewer than three filled lines and at most 50 words, an empty text and
+    a null text stay as they are, and a document that only repeats earlier ones ends up with
     its blank lines or an empty text. All columns are returned, whatever their
     names; ``_removed_lines`` is added.
     """
@@ -33,22 +60,13 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
         F.transform(lines, lambda line, i: F.struct(F.trim(F.translate(line, "\t\r", "  ")).alias("line"), i.alias("at"))),
         lambda x: x["line"] != "",
     )
-    run = ", ".join(f"filled[i + {k}].line" for k in range(WINDOW_LINES))
-    back = ", ".join(f"filled[i + {k}].line" for k in reversed(range(WINDOW_LINES)))
-    covered = ", ".join(f"filled[i + {k}].at" for k in range(WINDOW_LINES))
+    counted = F.transform(
+        filled, lambda x: F.struct(x["line"].alias("line"), x["at"].alias("at"), F.size(F.split(x["line"], " +")).alias("words"))
+    )
     windows = (
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), filled.alias("filled"))
-        .where(F.size("filled") >= WINDOW_LINES)
-        .select(
-            "doc_id",
-            "text_hash",
-            F.explode(
-                F.expr(
-                    f"transform(sequence(0, size(filled) - {WINDOW_LINES}), "
-                    f"i -> struct(xxhash64({run}) as h1, xxhash64({back}, 1) as h2, array({covered}) as covered))"
-                )
-            ).alias("w"),
-        )
+        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), counted.alias("filled"))
+        .where(F.size("filled") > 0)
+        .select("doc_id", "text_hash", F.explode(F.expr(_windows())).alias("w"))
         .select("doc_id", "text_hash", "w.*")
     )
     windows = stored(windows, "line-windows")
