@@ -40,15 +40,17 @@ PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens
 
 def byte_level_encoder(tokenizer_json: str):
     """An encoder with the vocabulary of a byte-level BPE ``tokenizer.json``
-    whose ids are the merge ranks. Special tokens in a text are ordinary text."""
+    whose ids are the merge ranks. An added token in a text, such as
+    ``<|endoftext|>``, is encoded as its single id."""
     import tiktoken
 
-    vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
+    tokenizer = json.loads(tokenizer_json)
+    added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if not token.startswith("<|")}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in tokenizer["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut(tokens: int) -> list[tuple[int, int]]:
@@ -76,7 +78,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             rows, owners = [], []
             for i, text in enumerate(batch.column(1)):
-                ids = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                 for start, length in cut(len(ids)):
                     rows.append((start, length, zlib.crc32(ids[start : start + length].tobytes()), len(ids)))
