@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.llm.components import connected_components
@@ -97,12 +97,12 @@ def _set_id(shingles: np.ndarray) -> int:
 def _memberships_and_counts(documents: DataFrame) -> DataFrame:
     """One pass over the texts, with two kinds of rows.
 
-    Every document has a row with ``doc_id``, ``n_shingles`` and ``set_id`` (null
-    for an empty set). Every task adds rows with its shingle counts, summed up in
+    Every document has a row with ``doc_id``, ``text_hash``, ``n_shingles`` and
+    ``set_id`` (null for an empty set). Every task adds rows with its shingle counts, summed up in
     a fixed number of cells: ``block``, ``lane`` and ``counts``.
     """
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())]
+        [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())]
         + [("block", pa.int32()), ("lane", pa.int32()), ("counts", pa.binary())]
     )
 
@@ -114,18 +114,18 @@ def _memberships_and_counts(documents: DataFrame) -> DataFrame:
                 sizes.append(len(shingles))
                 ids.append(_set_id(shingles) if len(shingles) else None)
                 np.add.at(cells, (shingles % np.uint64(SKETCH_CELLS)).astype(np.int64), 1)
-            rows = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
-            nothing = [pa.nulls(len(sizes), field.type) for field in list(schema)[3:]]
+            rows = [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
+            nothing = [pa.nulls(len(sizes), field.type) for field in list(schema)[4:]]
             yield pa.RecordBatch.from_arrays(rows + nothing, schema=schema)
         if cells.any():
             lane = int(cells.sum() % 32)  # spreads the sums of very many tasks
             counts = [b.astype("<u4").tobytes() for b in np.split(cells, SKETCH_BLOCKS)]
-            nothing = [pa.nulls(SKETCH_BLOCKS, pa.int64())] * 3
+            nothing = [pa.nulls(SKETCH_BLOCKS, pa.int64())] * 4
             blocks = [pa.array(range(SKETCH_BLOCKS), pa.int32()), pa.array([lane] * SKETCH_BLOCKS, pa.int32())]
             yield pa.RecordBatch.from_arrays([*nothing, *blocks, pa.array(counts, pa.binary())], schema=schema)
 
     return documents.mapInArrow(
-        members, "doc_id long, n_shingles long, set_id long, block int, lane int, counts binary"
+        members, "doc_id long, text_hash long, n_shingles long, set_id long, block int, lane int, counts binary"
     )
 
 
@@ -192,14 +192,24 @@ def _sets(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(sets, "set_id long, shingles array<long>")
 
 
+def _first() -> Column:
+    """The row with the smallest id, and of those the smallest text hash; rows without an id come last."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+
+
+def same_row(a: DataFrame, b: DataFrame) -> Column:
+    """Whether two tables' ``doc_id``, which may be null, and ``text_hash`` agree."""
+    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_hash"] == b["text_hash"])
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, first_with: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) that are similar, by the whole sets of one
     document each (``first_with``)."""
     pairs = stored(pairs, "set-pairs")
     compared = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    wanted = small_side(stored(first_with.join(compared, "set_id", "left_semi").select("doc_id").distinct(), "set-documents"))
-    # Rows with one id may hold other sets too; these match no pair.
-    sets = stored(_sets(texts.join(wanted, "doc_id", "left_semi")).dropDuplicates(["set_id"]), "sets")
+    wanted = first_with.join(compared, "set_id", "left_semi").select("doc_id", "text_hash").distinct()
+    wanted = small_side(stored(wanted, "set-documents"))
+    sets = stored(_sets(texts.join(wanted, same_row(texts, wanted), "left_semi")).dropDuplicates(["set_id"]), "sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
     return (
@@ -214,15 +224,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, first_with: DataFrame) -> Data
 def similar_groups(documents: DataFrame) -> DataFrame:
     """Group the documents (``doc_id``, ``text``) that links connect.
 
-    Returns ``doc_id``, ``n_shingles`` (the set's size) and ``component_id``, the
-    smallest ``doc_id`` reachable by links. A document without words links with
-    nothing; one without an id links only with documents of the same set, and
-    gets their group's smallest id. Rows that repeat an id are judged one by one. Other columns are
-    ignored; an empty table gives no rows.
+    Returns ``doc_id``, ``text_hash`` (tells rows with one id apart),
+    ``n_shingles`` (the set's size), ``component_id``, the smallest ``doc_id``
+    reachable by links, and ``component_hash``, the text hash of that row. The two
+    together name a group: an id that repeats may be the smallest of several. A
+    document without words links with nothing. Rows that repeat an id or have none
+    are judged one by one; a group without any id has a null ``component_id``.
+    Other columns are ignored; an empty table gives no rows.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     first_pass = stored(_memberships_and_counts(texts), "set-members")
-    members = first_pass.where("block is null").select("doc_id", "n_shingles", "set_id")
+    members = first_pass.where("block is null").select("doc_id", "text_hash", "n_shingles", "set_id")
     sketch = _count_sketch(first_pass.where("block is not null").select("block", "lane", "counts"))
     prefixes = stored(_prefixes(texts, sketch), "set-prefixes")
     # Only shingles of two or more sets can lead to a link. Copies in different tasks count twice at first.
@@ -230,7 +242,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     entries = stored(prefixes.join(small_side(repeated), "token", "left_semi").distinct(), "set-index")
     shared = entries.groupBy("token").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi")
     entries = stored(entries.join(shared.select("token"), "token", "left_semi"), "set-index")
-    first_with = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    first_with = members.groupBy("set_id").agg(_first().alias("first")).select("set_id", "first.doc_id", "first.text_hash")
 
     # Answers taken over: each set against the best connected set of its largest list.
     connected = entries.groupBy("set_id").agg(F.count(F.lit(1)).alias("lists"))
@@ -288,15 +300,19 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     smallest = (
         first_with.where("set_id is not null")
         .join(groups, "set_id", "left")
-        .select("set_id", group_of.alias("group"), "doc_id")
+        .select("set_id", group_of.alias("group"), "doc_id", "text_hash")
     )
     smallest = stored(smallest, "set-groups")
-    named = smallest.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return members.join(smallest.join(named, "group").select("set_id", "component_id"), "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    named = smallest.groupBy("group").agg(_first().alias("first"))
+    return members.join(smallest.join(named, "group").select("set_id", "first"), "set_id", "left").select(
+        "doc_id",
+        "text_hash",
+        "n_shingles",
+        F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        F.coalesce("first.text_hash", "text_hash").alias("component_hash"),
     )
 
 
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of similar documents over the whole table."""
-    return similar_groups(read_table(spark, data_dir, "documents"))
+    return similar_groups(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")

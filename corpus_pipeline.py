@@ -37,10 +37,18 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = similar_groups(docs).select(F.col("doc_id").alias("_member"), F.col("component_id").alias("_first"))
-    extra = groups.where(F.col("_member") != F.col("_first")).select("_member").distinct()
-    return docs.join(extra, docs["doc_id"] == F.col("_member"), "left_anti")
+    """Keep one row of every group of near copies: the one with the smallest id,
+    and of rows that share it, with the smallest text hash. Of rows with equal id
+    and text, one stays. Ids may repeat or be null."""
+    groups = similar_groups(docs)
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("component_hash"))
+    rows = groups.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bool_or(is_first).alias("_first")
+    )
+    not_single = stored(rows.where(~F.col("_first") | (F.col("_rows") > 1)), "corpus-copies")
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    repeated = docs.join(not_single.where("_first"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(not_single, same, "left_anti").unionByName(repeated)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
