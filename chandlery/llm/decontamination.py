@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chandlery.llm.workspace import stored
+from chandlery.llm.workspace import small_side, stored
 from chandlery.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -55,7 +55,7 @@ def contained_items(
     ``text``; other columns are ignored. Letters' case does not matter. An item
     of fewer than five words is looked for as one whole word sequence; an item
     without words, or with a null text, is in no document. Items with equal
-    shingles are reported once, under the smallest ``item_id``.
+    shingles are searched for once and all reported.
     Documents that share an id are judged one by one.
 
     Returns ``doc_id``, ``text_hash`` (tells documents with one id apart),
@@ -66,11 +66,15 @@ def contained_items(
     by_length = F.coalesce(
         *[F.when(F.col("length") == n, _shingles(n, JOINED)) for n in range(1, SHINGLE_WORDS + 1)]
     )
-    shingled = stored(
+    different = stored(
         sized.select("item_id", "length", F.array_sort(F.array_distinct(by_length)).alias("shingles"))
         .groupBy("shingles")
-        .agg(F.min("item_id").alias("item_id"), F.min("length").alias("length"))
-        .select("item_id", "length", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")),
+        .agg(F.collect_set("item_id").alias("item_ids"), F.min("length").alias("length"))
+        .withColumn("item", F.xxhash64("shingles")),
+        "benchmark-items",
+    )
+    shingled = stored(
+        different.select("item", "length", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")),
         "benchmark-shingles",
     )
     # At most five values.
@@ -89,12 +93,12 @@ def contained_items(
         ]
     )
     needed = F.ceil(F.col("n") * F.lit(min_containment) - F.lit(1e-9))
-    smallest_first = Window.partitionBy("item_id").orderBy("hash")
+    smallest_first = Window.partitionBy("item").orderBy("hash")
     sketches = stored(
         shingled.withColumn("hash", hashed)
         .withColumn("place", F.row_number().over(smallest_first))
         .where(F.col("place") <= F.col("n") - needed + 1)
-        .select("hash", "item_id", needed.cast("int").alias("needed")),
+        .select("hash", "item", needed.cast("int").alias("needed")),
         "benchmark-sketches",
     )
     if sketches.count() <= BROADCAST_SKETCH_ROWS:
@@ -108,7 +112,7 @@ def contained_items(
         probes.join(sketches, "hash")
         # A document with too few words cannot hold the item.
         .where(F.col("n_words") >= F.col("needed"))
-        .select("doc_id", "text_hash", "item_id")
+        .select("doc_id", "text_hash", "item")
         .distinct(),
         "benchmark-candidates",
     )
@@ -120,12 +124,14 @@ def contained_items(
         .join(suspects.alias("s"), same_document, "left_semi")
         .select("doc_id", "text_hash", F.explode(F.array_distinct(_all_shingles(lengths, JOINED))).alias("shingle"))
         .join(shingled, "shingle")
-        .groupBy("doc_id", "text_hash", "item_id")
+        .groupBy("doc_id", "text_hash", "item")
         # Documents with equal id and text repeat each shingle.
         .agg(F.max("n").alias("item_shingles"), F.countDistinct("shingle").alias("shared_shingles"))
         .where(F.col("shared_shingles") >= F.ceil(F.col("item_shingles") * F.lit(min_containment) - F.lit(1e-9)))
     )
-    return found
+    return found.join(small_side(different.select("item", "item_ids")), "item").select(
+        "doc_id", "text_hash", F.explode_outer("item_ids").alias("item_id"), "item_shingles", "shared_shingles"
+    )
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, min_containment: float = 0.8) -> DataFrame:
