@@ -18,11 +18,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
     """Compute ``df`` once, as a Parquet table all executors can reach, and
-    return a reader of it: a lost executor then repeats no earlier step."""
+    return a reader of it: a lost executor then repeats no earlier step. Filters
+    on the column ``by`` then skip whole files."""
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.partitionBy(*[by] if by else []).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
