@@ -55,7 +55,7 @@ def _collapsed(documents: DataFrame) -> DataFrame:
         rep = TaskContext.get().partitionId() << 33
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            texts = [(t or "").encode().lower() for t in batch.column(1).to_pylist()]
+            texts = [(t or b"").lower() for t in batch.column(1).to_pylist()]
             order = sorted(range(len(ids)), key=lambda i: (texts[i], ids[i] is None, -(ids[i] or 0)))
             groups = [list(g) for _, g in groupby(order, key=texts.__getitem__)]
             own = [texts[g[0]] for g in groups]
@@ -71,7 +71,7 @@ def _collapsed(documents: DataFrame) -> DataFrame:
             )
             rep += len(groups)
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary")).mapInArrow(
         collapse, "rep long, ids array<long>, text_sha256 string, text binary, ends int"
     )
 
