@@ -17,9 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chandlery.llm.ranking import first_k
 from chandlery.llm.words import ranges
 from chandlery.llm.workspace import sent_to_tasks, stored
 from chandlery.sources.tables import read_table
@@ -141,12 +142,7 @@ def _best_classes(classes: DataFrame, items: Items, k: int) -> DataFrame:
     found = classes.select("bag", "norm", "first", "bag_hash").mapInArrow(
         best, "item long, score long, first long, bag_hash long"
     )
-    return _first_k(found, k, ["item"], F.desc("score"), F.col("first")).drop("rank")
-
-
-def _first_k(rows: DataFrame, k: int, by: list[str], *order) -> DataFrame:
-    """Number the rows of each key in ``order`` and keep the first ``k``; tasks drop later ones before the shuffle."""
-    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("rank") <= k)
+    return first_k(found, k, ["item"], F.desc("score"), F.col("first")).drop("rank")
 
 
 def _rank_block(documents: DataFrame, texts: list[bytes | None], k: int) -> DataFrame | None:
@@ -171,9 +167,9 @@ def _rank_block(documents: DataFrame, texts: list[bytes | None], k: int) -> Data
     # At most k classes of each item are opened, each up to its k-th document.
     opened = classes.join(F.broadcast(best.select("bag_hash", "first").distinct()), ["bag_hash", "first"])
     opened = members.join(F.broadcast(opened), same).select("bag_hash", "first", "doc_id")
-    opened = _first_k(opened, k, ["bag_hash", "first"], F.col("doc_id")).drop("rank")
+    opened = first_k(opened, k, ["bag_hash", "first"], F.col("doc_id")).drop("rank")
     ranked = opened.join(F.broadcast(best), ["bag_hash", "first"])
-    return _first_k(ranked, k, ["item"], F.desc("score"), F.col("doc_id")).select("item", "rank", "doc_id", "score")
+    return first_k(ranked, k, ["item"], F.desc("score"), F.col("doc_id")).select("item", "rank", "doc_id", "score")
 
 
 def rank_documents(documents: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
