@@ -85,7 +85,8 @@ def _placed(runs: DataFrame, buckets: DataFrame, width: int, total: int) -> Data
     # No more than SENT_BYTES / width buckets can have such a share.
     is_large = F.col("members") >= total * max(width, SENT_BYTES >> 10) / SENT_BYTES
     key, large = ["bucket", "run"], F.broadcast(buckets.where(is_large))
-    others = runs.join(large, key, "left_anti").join(buckets.where(~is_large), key)
+    # Always by a shuffle: the plan, and what it writes, is then the same at every size.
+    others = runs.join(large, key, "left_anti").join(buckets.where(~is_large).hint("merge"), key)
     return runs.join(large, key).union(others).select("rep", F.col("next").alias("bucket"), "ended")
 
 
