@@ -27,3 +27,9 @@ def month_from_label(label: Column | str) -> Column:
 def iso_weekday(day: Column | str) -> Column:
     """ISO weekday number: 1 is Monday, 7 is Sunday."""
     return (F.weekday(day) + 1).cast("int")
+
+
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Seconds from one time to a later one, fractions kept, whatever the session's time zone."""
+    of_day = [F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t) for t in (earlier, later)]
+    return F.date_diff(later, earlier).cast("long") * 86400 + of_day[1] - of_day[0]

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stands for a comma between fields while a quoted line is split; no line of text holds it.
-_FIELD_END = "\u0000"
+# While a quoted line is split, a comma between fields is a NUL and a 1, and a NUL of the text is one and a 0.
+_NUL, _KEPT_NUL, _FIELD_END = "\u0000", "\u00000", "\u00001"
 
 # Value shapes of the type rules.
 BOOLEAN_WORDS = ("true", "false")
@@ -30,11 +30,13 @@ def split_csv_fields(line: Column) -> Column:
     only the pieces at even places lie outside quotes, so only their commas end
     a field. The work grows with the line's length, whatever it holds."""
     pieces = F.transform(
-        F.split(line, '"', -1),
+        F.split(F.replace(line, F.lit(_NUL), F.lit(_KEPT_NUL)), '"', -1),
         lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(_FIELD_END))).otherwise(piece),
     )
     raw = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
-        F.split(F.array_join(pieces, '"'), _FIELD_END, -1)
+        F.transform(
+            F.split(F.array_join(pieces, '"'), _FIELD_END, -1), lambda f: F.replace(f, F.lit(_KEPT_NUL), F.lit(_NUL))
+        )
     )
 
     return F.transform(

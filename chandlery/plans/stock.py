@@ -8,8 +8,9 @@ end and the gap between units sold and units moved out for sales.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chandlery.operators.orders import order_lines
@@ -22,6 +23,25 @@ REQUIRED = ("id", "product_variant_id", "location_id", "movement_type", "quantit
 PLACE = ("product_variant_id", "location_id", "date")
 
 
+def usable_movement() -> Column:
+    """Whether a movement line is well formed and has every required value."""
+    usable = F.col("well_formed")
+    for column in REQUIRED:
+        usable = usable & F.col(column).isNotNull()
+    return usable
+
+
+def first_movements(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the usable movements; of lines that share an id the first counts."""
+    first = F.min_by(F.struct(*columns), "line_no")
+    return checked.where(usable_movement()).groupBy("id").agg(first.alias("m")).select("m.*")
+
+
+def movements(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of every usable movement of the export, one row per id."""
+    return first_movements(typed_stock_movements(lines.where(F.col("file_name") == MOVEMENTS_FILE)), columns)
+
+
 def stock_on_hand(lines: DataFrame, orders: DataFrame, items: DataFrame, quarantine: str) -> DataFrame:
     """One row per variant, location and day with a movement or a sale:
     ``moved`` and ``on_hand`` (the day's and the running quantity),
@@ -32,13 +52,9 @@ def stock_on_hand(lines: DataFrame, orders: DataFrame, items: DataFrame, quarant
     the new folder ``quarantine``. Of lines that share an id the first counts.
     """
     checked = typed_stock_movements(lines.where(F.col("file_name") == MOVEMENTS_FILE))
-    usable = F.col("well_formed")
-    for column in REQUIRED:
-        usable = usable & F.col(column).isNotNull()
-    checked.where(~usable).select("file_name", "line_no", "line").write.parquet(quarantine)
+    checked.where(~usable_movement()).select("file_name", "line_no", "line").write.parquet(quarantine)
 
-    first = F.min_by(F.struct("product_variant_id", "location_id", "movement_type", "quantity", "occurred_at"), "line_no")
-    moves = checked.where(usable).groupBy("id").agg(first.alias("m")).select("m.*")
+    moves = first_movements(checked, ["product_variant_id", "location_id", "movement_type", "quantity", "occurred_at"])
     moves = moves.groupBy("product_variant_id", "location_id", F.to_date("occurred_at").alias("date")).agg(
         F.sum("quantity").alias("moved"),
         F.sum(F.when(F.col("movement_type") == "sale", -F.col("quantity"))).alias("moved_sales"),

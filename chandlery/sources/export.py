@@ -9,7 +9,9 @@ all partitions.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +20,10 @@ from pyspark.sql import functions as F
 from chandlery.functions.text import is_blank, split_csv_fields
 
 
+# Records of one file handed on together.
+RECORDS_AT_ONCE = 10_000
+
+
 def table_name_of(file_name: F.Column) -> F.Column:
     """File name without its final extension, case kept."""
     return F.regexp_replace(file_name, r"\.[^.]*$", "")
@@ -126,6 +132,41 @@ def table_lines(lines: DataFrame) -> dict[str, DataFrame]:
     return {table: lines.where(F.col("file_name").isin(files)) for table, files in sorted(names.items())}
 
 
+def _records(content: str) -> Iterator[str]:
+    """The records of a CSV text: its lines, joined where a line break stands inside quotes."""
+    waiting, in_quotes = [], False
+    for line in io.StringIO(content, newline="\n"):
+        waiting.append(line)
+        in_quotes ^= line.count('"') % 2 == 1
+        if not in_quotes:
+            yield "".join(waiting).removesuffix("\n").removesuffix("\r")
+            waiting = []
+    if waiting:
+        yield "".join(waiting)
+
+
+def csv_records(files: DataFrame) -> DataFrame:
+    """Cut whole CSV files (``file_name``, ``content``) into the layout of
+    ``export_lines``: ``file_name, line_no, line``, one row per record.
+
+    A ``line`` may hold line breaks inside quotes; ``line_no`` counts a file's
+    records from 0. A quote that is never closed takes the rest of its file, which
+    then has the wrong number of fields. A null or empty file has no records.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                records, start = _records(content or ""), 0
+                while some := list(islice(records, RECORDS_AT_ONCE)):
+                    numbers = pa.array(range(start, start + len(some)), pa.int64())
+                    columns = [pa.array([name] * len(some), pa.string()), numbers, pa.array(some, pa.string())]
+                    yield pa.RecordBatch.from_arrays(columns, ["file_name", "line_no", "line"])
+                    start += len(some)
+
+    return files.select("file_name", "content").mapInArrow(cut, "file_name string, line_no long, line string")
+
+
 def read_csv_folder(spark, folder: str) -> DataFrame:
     """Read a folder of exported CSV files (extension in any case, not
     recursive) into the line layout the export jobs use: ``file_name, line_no,
