@@ -58,7 +58,7 @@ def order_lines(
     Lines whose order does not exist are dropped (inner join). The output has
     the line's ``id`` renamed to ``order_item_id`` plus the requested columns.
     """
-    o = latest_orders(orders, list(order_columns)).withColumnRenamed("id", "order_id")
+    o = latest_orders(orders, ["id", *order_columns]).withColumnRenamed("id", "order_id")
     lines = distinct_lines(items, list(line_columns)).withColumnRenamed("id", "order_item_id")
     return lines.join(o, "order_id", "inner")
 

@@ -25,13 +25,17 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chandlery.session import materialize
+
 # The block functions run in Python workers; shipping this module by value
 # means executors need only numpy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -228,3 +232,57 @@ def approx_item_neighbours(
     return best.select("item", F.posexplode("best").alias("pos", "b")).select(
         "item", (F.col("pos") + 1).cast("int").alias("rank"), F.col("b.other").alias("other"), F.col("b.score").alias("score")
     )
+
+
+# ---------------------------------------------------------------- items for users
+
+# Cosine entries sent to the tasks at a time, at 24 bytes each.
+ENTRIES_AT_ONCE = 2_000_000
+
+
+def _best_unseen(shared, top: int):
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best ``top`` items of one part of the cosine table for each user."""
+        seen_item, other, cosine = shared.value
+        others, code = np.unique(other, return_inverse=True)
+        for batch in batches:
+            users, items, scores = [], [], []
+            for user, own in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = own.values.to_numpy(zero_copy_only=False)
+                bounds = zip(np.searchsorted(seen_item, own), np.searchsorted(seen_item, own, side="right"))
+                entries = np.concatenate([np.arange(a, b) for a, b in bounds])
+                score = np.bincount(code[entries], cosine[entries], len(others))
+                score[np.isin(others, own)] = 0
+                found = np.flatnonzero(score > 0)
+                found = found[np.lexsort((others[found], -score[found].round(9)))[:top]]
+                users += [user] * len(found)
+                items.append(others[found])
+                scores.append(score[found])
+            if users:
+                columns = [pa.array(users, pa.int64()), pa.array(np.concatenate(items)), pa.array(np.concatenate(scores))]
+                yield pa.RecordBatch.from_arrays(columns, ["user", "item", "score"])
+
+    return best
+
+
+def recommended_items(
+    pairs: DataFrame, cosines: DataFrame, top: int, user: str = "customer_id", item: str = "product_id"
+) -> DataFrame:
+    """The ``top`` items each user of ``pairs`` lacks that are most similar to all
+    they have: ``user, item, score, rank``, the score being the sum of cosines.
+
+    ``cosines`` (as from ``item_cosine``) must be stored; it goes to the tasks in
+    parts of bounded size, and each user meets every part once. A user is one row with
+    a list of different items, so one who buys a lot costs one row.
+    """
+    spark = pairs.sparkSession
+    baskets = materialize(pairs.groupBy(F.col(user).cast("long").alias("user")).agg(F.collect_set(F.col(item).cast("long")).alias("own")))
+    parts = -(-cosines.count() // ENTRIES_AT_ONCE)
+    found = spark.createDataFrame([], "user long, item long, score double")
+    for number in range(parts):
+        part = cosines.where(F.pmod(F.xxhash64("item_b"), F.lit(parts)) == number).orderBy("item_a", "item_b")
+        table = part.select("item_a", "item_b", "cosine").toArrow()
+        shared = spark.sparkContext.broadcast(tuple(table.column(i).to_numpy() for i in range(3)))
+        found = found.union(baskets.mapInArrow(_best_unseen(shared, top), found.schema))
+    order = Window.partitionBy("user").orderBy(F.desc(F.round("score", 9)), "item")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)

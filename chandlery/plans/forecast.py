@@ -238,9 +238,14 @@ def demand_forecast_all_products(
     end_month: str = END_MONTH,
 ) -> DataFrame:
     """The walk-forward forecast of every product name with a series."""
-    series = monthly_units(orders, items, variants, products, end_month)
-    names = series.select("product_name").distinct()
-    return _scored_test_months(series, names, test_months, window)
+    return demand_forecast_from_series(monthly_units(orders, items, variants, products, end_month), test_months, window)
+
+
+def demand_forecast_from_series(
+    series: DataFrame, test_months: Sequence[str] = TEST_MONTHS, window: int = WINDOW
+) -> DataFrame:
+    """``demand_forecast_all_products`` over monthly units already summed up."""
+    return _scored_test_months(series, series.select("product_name").distinct(), test_months, window)
 
 
 def forecast_errors(
