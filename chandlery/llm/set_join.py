@@ -237,11 +237,10 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     members = first_pass.where("block is null").select("doc_id", "text_hash", "n_shingles", "set_id")
     sketch = _count_sketch(first_pass.where("block is not null").select("block", "lane", "counts"))
     prefixes = stored(_prefixes(texts, sketch), "set-prefixes")
-    # Only shingles of two or more sets can lead to a link. Copies in different tasks count twice at first.
-    repeated = stored(prefixes.groupBy("token").count().where("count > 1").select("token"), "set-tokens")
-    entries = stored(prefixes.join(small_side(repeated), "token", "left_semi").distinct(), "set-index")
-    shared = entries.groupBy("token").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi")
-    entries = stored(entries.join(shared.select("token"), "token", "left_semi"), "set-index")
+    # Only shingles of two or more sets can lead to a link. The join is a shuffle at every size of the corpus.
+    shared = prefixes.groupBy("token").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi")
+    entries = prefixes.join(shared.select("token").hint("merge"), "token", "left_semi").distinct()
+    entries = stored(entries, "set-index")
     first_with = members.groupBy("set_id").agg(_first().alias("first")).select("set_id", "first.doc_id", "first.text_hash")
 
     # Answers taken over: each set against the best connected set of its largest list.
