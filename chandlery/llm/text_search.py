@@ -16,9 +16,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chandlery.llm.ranking import first_k
 from chandlery.llm.workspace import sent_to_tasks
 from chandlery.llm.words import ranges, split_words
 from chandlery.sources.tables import read_table
@@ -27,6 +28,8 @@ K1, B = 1.2, 0.75
 BLOCK_DOCUMENTS = 64
 # Characters indexed together.
 SEGMENT_CHARACTERS = 24_000_000
+# One document in so many is searched first.
+FIRST_SHARE = 16
 # Queries sent to the tasks at a time.
 QUERY_BLOCK = 8000
 
@@ -69,6 +72,8 @@ class Queries:
         pairs, counts = np.unique(query * max(1, len(self.terms)) + at[codes], return_counts=True)
         self.term, self.weight = pairs % max(1, len(self.terms)), counts.astype(np.float64)
         self.bounds = np.searchsorted(pairs // max(1, len(self.terms)), np.arange(len(texts) + 1))
+        # What a document must score to be among a query's best, as far as is known.
+        self.bars = np.zeros(len(texts))
 
     def postings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Term, document and count of every query term in ``texts``, by term, and the documents' lengths."""
@@ -115,8 +120,8 @@ class Segment:
         self.highest = np.maximum.reduceat(self.score, self.start) if len(entry) else np.zeros(0)
         self.of_term = np.searchsorted(term[self.start], np.arange(len(queries.terms) + 1))
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, scores: np.ndarray, doc_ids: np.ndarray):
-        """Merge this segment's best documents into the k best so far."""
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, scores: np.ndarray, doc_ids: np.ndarray, bar: float):
+        """Merge this segment's best documents, of those that reach ``bar``, into the k best so far."""
         first, count = self.of_term[terms], self.of_term[terms + 1] - self.of_term[terms]
         entries, weight = ranges(first, count), np.repeat(weights, count)
         if not len(entries):
@@ -126,7 +131,7 @@ class Segment:
         descending = np.argsort(-bound)
         at = 0
         while at < self.blocks:
-            least = scores[k - 1] if len(scores) >= k else 0.0
+            least = max(bar, scores[k - 1] if len(scores) >= k else 0.0)
             # One block at first, then ever more: each round raises the bar.
             opened = descending[at : at + max(1, 3 * at)]
             at += len(opened)
@@ -216,7 +221,6 @@ def _search_block(texts: DataFrame, queries: Queries, k: int) -> DataFrame:
     frequency[term[term >= 0]] = documents[term >= 0]
     queries.weigh(frequency, int(documents[term < 0][0]))
     mean_length = float(words.sum() / documents[term < 0][0])
-    weighed = sent_to_tasks(spark, queries)
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         q = weighed()
@@ -225,7 +229,7 @@ def _search_block(texts: DataFrame, queries: Queries, k: int) -> DataFrame:
             segment = Segment(table.filter(pc.is_valid(table.column(0))), q, mean_length)
             for i, (scores, doc_ids) in enumerate(top):
                 own = slice(q.bounds[i], q.bounds[i + 1])
-                top[i] = segment.search(q.term[own], q.weight[own], k, scores, doc_ids)
+                top[i] = segment.search(q.term[own], q.weight[own], k, scores, doc_ids, q.bars[i])
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(np.repeat(np.arange(len(top), dtype=np.int32), [len(s) for s, _ in top])),
@@ -235,13 +239,16 @@ def _search_block(texts: DataFrame, queries: Queries, k: int) -> DataFrame:
             ["query", "doc_id", "score"],
         )
 
-    ranked = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
-    return (
-        texts.mapInArrow(best, RESULT_SCHEMA)
-        .withColumn("rank", F.row_number().over(ranked))
-        .where(F.col("rank") <= k)
-        .select("query", "rank", "doc_id", "score")
-    )
+    # The k-th score in a fixed share of the documents is a bar for all tasks,
+    # so that they do not each return k documents for every query.
+    weighed = sent_to_tasks(spark, queries)
+    share = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(FIRST_SHARE)) == 0).mapInArrow(best, RESULT_SCHEMA)
+    for row in first_k(share, k, ["query"], F.desc("score"), F.col("doc_id")).where(F.col("rank") == k).collect():
+        # Sums in another order may differ in their last digits.
+        queries.bars[row["query"]] = row["score"] * (1 - 1e-9)
+    weighed = sent_to_tasks(spark, queries)
+    found = first_k(texts.mapInArrow(best, RESULT_SCHEMA), k, ["query"], F.desc("score"), F.col("doc_id"))
+    return found.select("query", "rank", "doc_id", "score")
 
 
 def document_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
