@@ -33,6 +33,7 @@ UNWANTED = ("adult", "ads", "bet", "bets", "casino", "gambling", "pills", "poker
 
 # Most addresses that the classifier is fitted on.
 SAMPLE_URLS = 50_000
+# Longer runs of letters are never one word; they are split.
 LONGEST_WORD = 20
 
 
@@ -130,6 +131,14 @@ def page_word_counts(pages: DataFrame) -> DataFrame:
     return words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
 
 
+def host_word_counts(pages: DataFrame) -> DataFrame:
+    """``word`` and ``count`` of the words that hyphens part in the hosts of all addresses."""
+    host, _ = host_and_path(F.col("url"))
+    site = F.regexp_extract(host, r"^(.*)\.", 1)
+    words = pages.where(F.contains(host, F.lit("-"))).select(F.explode(F.split(site, "[.-]+")).alias("word"))
+    return words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
+
+
 def _pieces_of_addresses(pages: DataFrame) -> DataFrame:
     """Each ``word`` that a run of letters in some address could hold."""
     host, path = host_and_path(F.col("url"))
@@ -142,7 +151,7 @@ def _pieces_of_addresses(pages: DataFrame) -> DataFrame:
 
 
 def fit_url_model(pages: DataFrame) -> UrlModel:
-    """Fit the segmentation on the words of all pages, and the classifier on at
+    """Fit the segmentation on the words of all pages and all hyphenated hosts, and the classifier on at
     most ``SAMPLE_URLS`` addresses, picked by hash. Addresses whose host holds a
     word of ``UNWANTED`` are the positive examples.
 
@@ -153,14 +162,12 @@ def fit_url_model(pages: DataFrame) -> UrlModel:
     urls = (
         pages.select(host.alias("host"), path.alias("path")).orderBy(F.xxhash64("host", "path")).limit(SAMPLE_URLS).collect()
     )
-    counted = stored(page_word_counts(pages), "page-words")
+    counted = page_word_counts(pages).union(host_word_counts(pages)).groupBy("word").agg(F.sum("count").alias("count"))
+    counted = stored(counted, "page-words")
     total = counted.agg(F.sum("count")).first()[0] or 0
     counts = Counter(dict(map(tuple, counted.join(_pieces_of_addresses(pages), "word", "left_semi").collect())))
     other_words = total - sum(counts.values())
     counts.update({w: 50 for w in UNWANTED})
-    for row in urls:
-        if "-" in row["host"]:
-            counts.update(w for w in re.split(r"[.-]+", row["host"].rpartition(".")[0]) if 1 < len(w) <= LONGEST_WORD)
     return UrlModel(counts, [tuple(r) for r in urls], other_words)
 
 
