@@ -142,7 +142,7 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, min_containment: f
     leaks = contained_items(documents, items, min_containment).select(
         F.col("doc_id").alias("_leak_id"), F.col("text_hash").alias("_leak_hash")
     ).distinct()
-    held = documents["doc_id"].eqNullSafe(F.col("_leak_id")) & (F.xxhash64(documents["text"]) == F.col("_leak_hash"))
+    held = documents["doc_id"].eqNullSafe(leaks["_leak_id"]) & (F.xxhash64(documents["text"]) == leaks["_leak_hash"])
     return documents.join(leaks, held, "left_anti")
 
 

@@ -53,7 +53,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     text of fewer than three filled lines and at most 50 words, an empty text and
     a null text stay as they are, and a document that only repeats earlier ones ends up with
     its blank lines or an empty text. All columns are returned, whatever their
-    names; ``_removed_lines`` is added.
+    names; ``_removed_lines`` is added, in place of a column of that name.
     """
     lines = F.split("text", "\n")
     filled = F.filter(
@@ -85,18 +85,20 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
         .agg(F.collect_set("at").alias("_covered"))
         .select(F.col("doc_id").alias("_removed_from"), F.col("text_hash").alias("_removed_hash"), "_covered")
     )
-    same = documents["doc_id"].eqNullSafe(F.col("_removed_from")) & (
-        F.xxhash64(documents["text"]) == F.col("_removed_hash")
+    same = documents["doc_id"].eqNullSafe(removed["_removed_from"]) & (
+        F.xxhash64(documents["text"]) == removed["_removed_hash"]
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_covered"))
+    covered = removed["_covered"]
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
     thinned = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     joined = documents.join(removed, same, "left")
     return joined.select(
         *[
-            (F.when(F.col("_covered").isNull(), documents[c]).otherwise(thinned).alias(c) if c == "text" else documents[c])
+            (F.when(covered.isNull(), documents[c]).otherwise(thinned).alias(c) if c == "text" else documents[c])
             for c in documents.columns
+            if c != "_removed_lines"
         ],
-        F.coalesce(F.size("_covered"), F.lit(0)).alias("_removed_lines"),
+        F.coalesce(F.size(covered), F.lit(0)).alias("_removed_lines"),
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -32,6 +33,9 @@ LARGEST_PIECE = 256
 GROUP_PIECES = 600
 END_OF_DOCUMENT = 0
 
+# White-space characters in a row from which a text takes the slower encoder: the fast one gives up on a million.
+LONG_SPACE = 50_000
+
 # The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -73,12 +77,19 @@ def token_pieces(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer_json = f.read()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer_json)
+        from tokenizers import Tokenizer
+
+        encoder, patient = byte_level_encoder(tokenizer_json), None
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
         for batch in batches:
             rows, owners = [], []
             for i, text in enumerate(batch.column(1)):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                text = text.as_py() or ""
+                if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+                    patient = patient or Tokenizer.from_str(tokenizer_json)
+                    ids = patient.encode(text, add_special_tokens=False).ids
+                else:
+                    ids = encoder.encode_to_numpy(text, allowed_special="all")
                 ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                 for start, length in cut(len(ids)):
                     rows.append((start, length, zlib.crc32(ids[start : start + length].tobytes()), len(ids)))
@@ -162,8 +173,14 @@ def pack_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
             sequence_id=sequence + first, offset=offset
         )
 
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("piece"), F.lit(groups)))
-    return grouped.groupBy("group").applyInPandas(fill, f"{PIECE_SCHEMA}, sequence_id long, offset long")
+    # Ids travel as text: pandas would round large ones in a column that also has nulls.
+    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("piece"), F.lit(groups))).withColumn(
+        "doc_id", F.col("doc_id").cast("string")
+    )
+    filled = grouped.groupBy("group").applyInPandas(
+        fill, f"{PIECE_SCHEMA.replace('doc_id long', 'doc_id string')}, sequence_id long, offset long"
+    )
+    return filled.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def packed_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.llm.workspace import stored
+from chandlery.sources.publish import filesystem
 from chandlery.sources.tables import read_table
 
 # Rule, its version, its pattern and the shortest secret it reports. The last
@@ -46,8 +47,9 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tup
     versions that ``ledger`` lacks, and return the new ledger rows.
 
     A pair without findings is recorded with no spans, so it is not scanned again.
+    A null content counts as empty.
     """
-    blobs = versions.select("blob", "content")
+    blobs = versions.select("blob", F.coalesce("content", F.lit("")).alias("content"))
     current = F.array(*[F.lit(f"{name}@{version}") for name, version, _, _ in rules])
     if ledger is not None:
         seen = ledger.groupBy("blob").agg(F.collect_set(F.concat_ws("@", "rule", "version")).alias("seen"))
@@ -90,15 +92,27 @@ def secrets_by_path(versions: DataFrame, ledger: DataFrame, rules: tuple = RULES
     return versions.join(found, "blob", "left")
 
 
-def document_secrets_job(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+def kept_ledger(versions: DataFrame, folder: str, rules: tuple = RULES) -> tuple[DataFrame, int]:
+    """Bring the ledger in ``folder`` up to date with ``versions`` and return it,
+    with the number of pairs that were scanned. The first run creates the folder."""
+    spark = versions.sparkSession
+    path, files = filesystem(spark, folder)
+    before = spark.read.schema(LEDGER_SCHEMA).parquet(folder) if files.exists(path) else None
+    scanned = stored(scan_unseen(versions, before, rules), "secret-scan")
+    scanned.write.mode("append").parquet(folder)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(folder), scanned.count()
+
+
+def document_secrets_job(spark: SparkSession, data_dir: str, ledger_folder: str | None = None) -> DataFrame:
     """Secrets in every document: counts per rule, all spans as
     ``rule:start:end``, and the SHA-256 of that list. A null text counts as
-    empty; a document without secrets has the digest of an empty list."""
+    empty; a document without secrets has the digest of an empty list.
+
+    With a ``ledger_folder``, only texts that no earlier run with it has seen are scanned."""
     documents = read_table(spark, data_dir, "documents")
     content = F.coalesce("text", F.lit(""))
     versions = documents.select("doc_id", F.sha2(content.cast("binary"), 256).alias("blob"), content.alias("content"))
-    scanned = stored(scan_unseen(versions, ledger), "secret-ledger")
-    known = scanned if ledger is None else ledger.unionByName(scanned)
+    known = kept_ledger(versions, ledger_folder)[0] if ledger_folder else stored(scan_unseen(versions), "secret-ledger")
     found = secrets_by_path(versions.select("doc_id", "blob"), known)
     count = {name: F.coalesce(F.size(F.filter("secrets", lambda s: s["rule"] == name)), F.lit(0)) for name, *_ in RULES}
     listed = F.array_join(

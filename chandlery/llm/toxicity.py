@@ -241,7 +241,10 @@ def _particular(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicityNetwork:
-    """Fit a network on labelled texts with Adam. Texts that occur twice count once."""
+    """Fit a network on labelled texts with Adam. Texts that occur twice count once.
+
+    Where all labels are equal, or no text has words, there is nothing to tell
+    apart: the network then knows no words, and its scores mean nothing."""
     rng = np.random.default_rng(seed)
     once = dict(zip(texts, toxic))
     texts, toxic = list(once), np.array(list(once.values()), np.int64)
@@ -251,7 +254,7 @@ def train(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicityN
     different_groups, groups = np.unique(groups, return_inverse=True)
     groups = groups.astype(np.int32)
     first = np.searchsorted(owner, np.arange(len(words) + 1))
-    if not len(codes):
+    if not len(codes) or len(set(toxic.tolist())) < 2:
         return ToxicityNetwork(np.zeros(0, object), np.zeros(0, np.uint32), seed)
     with_word = _document_counts(codes, document, toxic, len(words))
     with_group = np.zeros((len(different_groups), 2), np.int64)

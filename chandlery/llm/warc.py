@@ -159,8 +159,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         .where("n > 1")
         .select("payload", "first")
     )
+    # Ids go to the tasks as text: pandas would round large ones in a column that also has nulls.
+    original = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     linked = keyed.join(shared, "payload", "left").select(
-        "page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
+        F.col("page_id").cast("string"), "url", "html", original.cast("string").alias("refers_to")
     )
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -189,7 +191,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
         columns = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
 
         def frame(rows: list[tuple]) -> pd.DataFrame:
-            return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+            # As objects first, or large ids beside missing ones would be rounded.
+            return pd.DataFrame(rows, columns=columns, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
 
         for paths in frames:
             for path in paths["path"]:
