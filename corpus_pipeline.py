@@ -46,7 +46,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         F.count(F.lit(1)).alias("_rows"), F.bool_or(is_first).alias("_first")
     )
     not_single = stored(rows.where(~F.col("_first") | (F.col("_rows") > 1)), "corpus-copies")
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    same = docs["doc_id"].eqNullSafe(not_single["_id"]) & (F.xxhash64(docs["text"]) == not_single["_hash"])
     repeated = docs.join(not_single.where("_first"), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(not_single, same, "left_anti").unionByName(repeated)
 
