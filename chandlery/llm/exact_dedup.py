@@ -118,11 +118,11 @@ def equal_texts(documents: DataFrame) -> DataFrame:
         groups = groups.union(placed.where("ended").select("rep", "bucket"))
         company = placed.where("not ended").select("rep", "bucket")
 
-    members = reps.select("rep", "ids", "text_sha256").join(groups, "rep", "left")
+    members = reps.select("rep", "ids", "text_sha256").join(groups.hint("merge"), "rep", "left")
     members = members.withColumn("bucket", F.coalesce("bucket", "rep"))
     first = F.struct(F.col("ids")[0].isNotNull().alias("has_id"), F.col("ids")[0].alias("doc_id"), "rep")
     kept = members.groupBy("bucket").agg(F.sum(F.size("ids")).alias("group_size"), F.max(first).alias("keep"))
-    return members.join(kept, "bucket").select(
+    return members.join(kept.hint("merge"), "bucket").select(
         F.posexplode("ids").alias("place", "doc_id"), "keep", "rep", "group_size", "text_sha256"
     ).select(
         "doc_id",
