@@ -209,7 +209,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, first_with: DataFrame) -> Data
     compared = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     wanted = first_with.join(compared, "set_id", "left_semi").select("doc_id", "text_hash").distinct()
     wanted = small_side(stored(wanted, "set-documents"))
-    sets = stored(_sets(texts.join(wanted, same_row(texts, wanted), "left_semi")).dropDuplicates(["set_id"]), "sets")
+    # Not stored: both sides of the pairs are then read from the one shuffle that drops repeated rows.
+    sets = _sets(texts.join(wanted, same_row(texts, wanted), "left_semi")).dropDuplicates(["set_id"])
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
     return (
