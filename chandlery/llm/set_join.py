@@ -214,9 +214,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, first_with: DataFrame) -> Data
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
     return (
-        # Crowds share their second set: it goes to its many partners, rather than all of them to one task.
-        pairs.join(right, "b")
-        .join(left, "a")
+        pairs.join(left, "a")
+        .join(right, "b")
         .select("a", "b", F.size("x").alias("p"), F.size("y").alias("q"), F.size(F.array_intersect("x", "y")).alias("s"))
         .where(f"100 * s >= {SIMILAR} * (p + q - s)")
         .select("a", "b")
@@ -240,8 +239,6 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     sketch = _count_sketch(first_pass.where("block is not null").select("block", "lane", "counts"))
     prefixes = stored(_prefixes(texts, sketch), "set-prefixes")
     # Only shingles of two or more sets can lead to a link. The join is a shuffle at every size of the corpus.
-    # One shuffle serves both its sides.
-    prefixes = prefixes.repartition("token")
     shared = prefixes.groupBy("token").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi")
     entries = prefixes.join(shared.select("token").hint("merge"), "token", "left_semi").distinct()
     entries = stored(entries, "set-index")
