@@ -10,16 +10,21 @@ all partitions.
 from __future__ import annotations
 
 import io
+import sys
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.text import is_blank, split_csv_fields
 
 
+# The functions that run in Python workers are sent by value, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Records of one file handed on together.
 RECORDS_AT_ONCE = 10_000
 
