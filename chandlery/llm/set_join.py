@@ -18,6 +18,7 @@ Documents link when the Jaccard similarity of their shingle sets is at least
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,7 +64,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """
     if not len(texts):
         return
-    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     for low, high in pieces(bounds, HASHED_AT_ONCE):
@@ -175,21 +176,37 @@ def _prefixes(documents: DataFrame, sketch: np.ndarray) -> DataFrame:
     return documents.mapInArrow(entries, "token long, set_id long, n int, rest int")
 
 
-def _sets(documents: DataFrame) -> DataFrame:
-    """``set_id`` and ``shingles`` of each document."""
+def _packed_texts(documents: DataFrame) -> DataFrame:
+    """``set_id`` and the compressed ``text`` of each document with words. A text
+    takes about a third of its set's space, so texts travel and sets do not."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s for s in shingle_sets(batch.column(1)) if len(s)]
+            found = [(_set_id(s), t) for s, t in zip(shingle_sets(batch.column(1)), batch.column(1)) if len(s)]
+            ids = pa.array([i for i, _ in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([_set_id(s) for s in found], pa.int64()),
-                    pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
-                ],
-                ["set_id", "shingles"],
+                [ids, pa.array([zlib.compress(t.as_buffer()) for _, t in found], pa.binary())], ["set_id", "text"]
             )
 
-    return documents.mapInArrow(sets, "set_id long, shingles array<long>")
+    return documents.mapInArrow(packed, "set_id long, text binary")
+
+
+def _unpacked_set(text: pa.Scalar) -> np.ndarray:
+    return next(shingle_sets(pa.array([zlib.decompress(text.as_buffer())], pa.large_binary())))
+
+
+def _similar_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs ``a``, ``b`` whose compressed texts ``x`` and ``y`` have similar sets."""
+    last, right = None, None
+    for batch in batches:
+        similar = []
+        for b, x, y in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
+            if b != last:  # the rows of a crowd follow each other
+                last, right = b, _unpacked_set(y)
+            left = _unpacked_set(x)
+            shared = len(np.intersect1d(left, right, assume_unique=True))
+            similar.append(100 * shared >= SIMILAR * (len(left) + len(right) - shared))
+        yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
 def _first() -> Column:
@@ -210,16 +227,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, first_with: DataFrame) -> Data
     wanted = first_with.join(compared, "set_id", "left_semi").select("doc_id", "text_hash").distinct()
     wanted = small_side(stored(wanted, "set-documents"))
     # Not stored: both sides of the pairs are then read from the one shuffle that drops repeated rows.
-    sets = _sets(texts.join(wanted, same_row(texts, wanted), "left_semi")).dropDuplicates(["set_id"])
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", F.size("x").alias("p"), F.size("y").alias("q"), F.size(F.array_intersect("x", "y")).alias("s"))
-        .where(f"100 * s >= {SIMILAR} * (p + q - s)")
-        .select("a", "b")
-    )
+    packed = _packed_texts(texts.join(wanted, same_row(texts, wanted), "left_semi")).dropDuplicates(["set_id"])
+    left = packed.select(F.col("set_id").alias("a"), F.col("text").alias("x"))
+    right = packed.select(F.col("set_id").alias("b"), F.col("text").alias("y"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_similar_rows, "a long, b long")
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
