@@ -31,7 +31,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.session import materialize
@@ -140,97 +140,77 @@ def item_cosine(pairs: DataFrame, user: str = "customer_id", item: str = "produc
 
 # ---------------------------------------------------------------- approximate nearest neighbours
 
-SKETCH_SCHEMA = "item long, other long, score double"
-
-
-def _sketch_top_k(k: int):
-    def block(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Top-k neighbours between the items of two blocks from their sketches."""
-        lo = int(pdf["lo"].iat[0])
-        hi = int(pdf["hi"].iat[0])
-        out = []
-        sides = {}
-        for side in {lo, hi}:
-            part = pdf[pdf["ib"] == side]
-            items, codes = np.unique(part["i"].to_numpy(), return_inverse=True)
-            width = int(part["d"].max()) + 1 if len(part) else 1
-            m = np.zeros((len(items), width), dtype=np.float64)
-            np.add.at(m, (codes, part["d"].to_numpy()), part["v"].to_numpy())
-            norms = part.groupby("i")["n"].first().reindex(items).to_numpy(dtype=np.float64)
-            sides[side] = (items, m, np.sqrt(norms))
-        li, lm, ln = sides[lo]
-        ri, rm, rn = sides[hi]
-        width = max(lm.shape[1], rm.shape[1])
-        lm = np.pad(lm, ((0, 0), (0, width - lm.shape[1])))
-        rm = np.pad(rm, ((0, 0), (0, width - rm.shape[1])))
-        score = (lm @ rm.T) / np.outer(ln, rn)
-        pairs = [(li, ri, score)] if lo == hi else [(li, ri, score), (ri, li, score.T)]
-        for items, others, s in pairs:
-            s = s.copy()
-            if lo == hi:
-                np.fill_diagonal(s, -np.inf)
-            kk = min(k, s.shape[1] - (1 if lo == hi else 0))
-            if kk <= 0:
-                continue
-            idx = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
-            for row, cols in enumerate(idx):
-                for c in cols:
-                    out.append((int(items[row]), int(others[c]), float(s[row, c])))
-        return pd.DataFrame(out, columns=["item", "other", "score"])
-
-    return block
-
 
 def approx_item_neighbours(
     pairs: DataFrame,
     user: str = "customer_id",
     item: str = "product_id",
     top: int = 5,
-    sketch_width: int = 1024,
-    items_per_block: int = 1024,
+    sampling: int = 50,
+    rarest: int = 200,
+    candidates: int = 100,
 ) -> DataFrame:
-    """Approximate ``top`` most similar items of every item by buyer cosine.
-
-    Each item's 0/1 buyer vector is compressed to ``sketch_width`` signed
-    hash buckets (feature hashing): the sketch dot product is an unbiased
-    estimate of the shared-buyer count, with error about
-    sqrt(buyers(a) * buyers(b) / sketch_width). The sketch is one aggregation,
-    so the number of customers no longer matters; item block pairs then
-    multiply sketches with numpy and keep each item's ``top`` candidates,
-    which are merged per item. Output: ``(item, rank, other, score)``.
+    """The ``top`` most similar items of every item by buyer cosine, from sampled candidates.
+
+    ``pairs`` must hold distinct (user, item) rows and be stored. An item with n
+    buyers keeps each of them with probability sqrt(``sampling`` / n). Two items then
+    meet at about ``sampling`` times their cosine common buyers, however popular they
+    are, so similar items meet often and others seldom or never. A user's items meet
+    that user's ``rarest`` items only: an account that bought the whole catalog costs
+    a fixed number of rows per item, and hardly tells popular items apart anyway.
+
+    Each item's ``candidates`` best estimates are then compared over all buyers. The
+    cosines returned are exact; a true neighbour can be missing. Output:
+    ``(item, rank, other, score)``, equal scores by ``other``; items that share no
+    buyer with any other have no rows.
     """
-    stats = pairs.agg(F.approx_count_distinct(item).alias("items")).first()
-    item_blocks = max(1, math.ceil(int(stats["items"] or 0) / items_per_block))
-    buyers = pairs.groupBy(item).agg(F.count(F.lit(1)).alias("n"))
-    bucket = F.pmod(F.xxhash64(F.lit("bucket"), F.col(user)), F.lit(sketch_width)).cast("int")
-    sign = F.when(F.pmod(F.xxhash64(F.lit("sign"), F.col(user)), F.lit(2)) == 0, 1.0).otherwise(-1.0)
-    sketch = (
-        pairs.groupBy(F.col(item).alias("i"), bucket.alias("d"))
-        .agg(F.sum(sign).alias("v"))
-        .join(buyers.withColumnRenamed(item, "i"), "i", "inner")
-        .withColumn("ib", F.pmod(F.xxhash64(F.col("i")), F.lit(item_blocks)).cast("int"))
+    bought = pairs.select(F.col(user).alias("u"), F.col(item).alias("i"))
+    buyers = bought.groupBy("i").agg(F.count(F.lit(1)).alias("n"))
+
+    def share(n: str) -> Column:
+        return F.least(F.lit(1.0), F.sqrt(F.lit(sampling) / F.col(n)))
+
+    draw = F.pmod(F.xxhash64(F.lit("draw"), "u", "i"), F.lit(1 << 30)) / F.lit(1 << 30)
+    kept = materialize(bought.join(buyers, "i").where(draw < share("n")).select("u", "n", "i"))
+    by_rareness = Window.partitionBy("u").orderBy("n", "i")
+    rare = kept.withColumn("place", F.row_number().over(by_rareness)).where(F.col("place") <= rarest)
+    met = (
+        rare.select("u", F.col("n").alias("few_n"), F.col("i").alias("few"))
+        .join(kept.select("u", F.col("n").alias("many_n"), F.col("i").alias("many")), "u")
+        .where(F.struct("few_n", "few") < F.struct("many_n", "many"))
+        .groupBy("few", "few_n", "many", "many_n")
+        .agg(F.count(F.lit(1)).alias("shared"))
     )
-    partner = F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))).alias("other")
-    routed = sketch.select("i", "d", "v", "n", "ib", partner).select(
-        "i", "d", "v", "n", "ib", F.least("ib", "other").alias("lo"), F.greatest("ib", "other").alias("hi")
+    estimate = _cosine() / (share("few_n") * share("many_n"))
+    chosen = _best_of_each(met.withColumn("score", estimate), candidates).select("few", "few_n", "many", "many_n").distinct()
+    # The smaller item's buyers are looked up among the larger one's.
+    exact = (
+        chosen.join(bought.withColumnRenamed("i", "few"), "few")
+        .join(bought.withColumnRenamed("i", "many"), ["many", "u"])
+        .groupBy("few", "few_n", "many", "many_n")
+        .agg(F.count(F.lit(1)).alias("shared"))
     )
-    local = routed.groupBy("lo", "hi").applyInPandas(_sketch_top_k(top), SKETCH_SCHEMA)
-    best = local.groupBy("item").agg(
-        F.slice(
-            F.array_sort(
-                F.collect_list(F.struct(F.col("score"), F.col("other"))),
-                lambda a, b: F.when(a["score"] > b["score"], -1)
-                .when(a["score"] < b["score"], 1)
-                .when(a["other"] < b["other"], -1)
-                .when(a["other"] > b["other"], 1)
-                .otherwise(0),
-            ),
-            1,
-            top,
-        ).alias("best")
+    return _best_of_each(exact.withColumn("score", _cosine()), top).select("item", "rank", "other", "score")
+
+
+def _cosine() -> Column:
+    return F.col("shared") / F.sqrt(F.col("few_n").cast("double") * F.col("many_n"))
+
+
+def _best_of_each(scored: DataFrame, most: int) -> DataFrame:
+    """The ``most`` best partners of each item, from pairs ``few``, ``many`` seen from both sides."""
+    sides = F.explode(
+        F.array(
+            F.struct(F.col("few").alias("item"), F.col("many").alias("other")),
+            F.struct(F.col("many").alias("item"), F.col("few").alias("other")),
+        )
     )
-    return best.select("item", F.posexplode("best").alias("pos", "b")).select(
-        "item", (F.col("pos") + 1).cast("int").alias("rank"), F.col("b.other").alias("other"), F.col("b.score").alias("score")
+    order = Window.partitionBy("item").orderBy(F.desc(F.round("score", 12)), "other")
+    return (
+        scored.select("*", sides.alias("side"))
+        .select("*", "side.item", "side.other")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= most)
     )
 
 

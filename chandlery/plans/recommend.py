@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chandlery.operators.orders import order_lines, with_variant_product
-from chandlery.operators.similarity import item_cosine
+from chandlery.operators.similarity import approx_item_neighbours, item_cosine
 from chandlery.plans.sql_common import DISTINCT_LINES, LATEST_ORDERS
 from chandlery.session import job_folder, materialize
 from chandlery.sources.tables import Tables
@@ -264,13 +264,11 @@ FROM ranked r JOIN products p ON p.id = r.product_id WHERE r.rank <= 5"""
 )
 
 
-def approx_item_similarity(pairs: DataFrame, products: DataFrame, top: int = 5, sketch_width: int = 1024) -> DataFrame:
-    """Approximate top neighbours of every sold product from buyer sketches,
-    for catalogs and customer bases too large for exact all-pairs cosine:
-    ``anchor_id, rank, product_id, product_name, cosine`` (estimated)."""
-    from chandlery.operators.similarity import approx_item_neighbours
-
-    near = approx_item_neighbours(pairs, top=top, sketch_width=sketch_width)
+def approx_item_similarity(pairs: DataFrame, products: DataFrame, top: int = 5) -> DataFrame:
+    """Most similar products of every sold product from sampled candidates, for
+    catalogs and customer bases too large for exact all-pairs cosine:
+    ``anchor_id, rank, product_id, product_name, cosine``. ``pairs`` must be stored."""
+    near = approx_item_neighbours(pairs, top=top)
     names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     return near.select(
         F.col("item").alias("anchor_id"), "rank", F.col("other").alias("product_id"), F.col("score").alias("cosine")

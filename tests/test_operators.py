@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 from collections import defaultdict
 from decimal import Decimal as D
@@ -15,7 +16,10 @@ import pytest
 from chandlery.operators.hierarchy import hierarchy_roots
 from chandlery.operators.quantiles import approx_quartiles, exact_quantiles
 from chandlery.operators.similarity import co_occurrence
-from chandlery.plans import forecast
+from chandlery.plans import forecast, recommend
+from chandlery.session import materialize
+from chandlery.sources.tables import Tables
+from conftest import data_root
 from mini_store import ITEMS_SCHEMA, ORDERS_SCHEMA, MiniTables
 
 
@@ -147,29 +151,21 @@ def test_cosine_ignores_repeat_purchases(spark):
         assert c == pytest.approx(1 / math.sqrt(2 * 2))
 
 
-def test_approx_neighbours_accuracy_against_exact(spark):
-    """Held-out accuracy on the regular tables: the sketch neighbours must
-    recover most exact top-5 neighbours, with small cosine error."""
-    import os
-
-    from pyspark.sql import functions as F
-
-    from chandlery.plans import recommend
-    from chandlery.sources.tables import Tables
-    from conftest import data_root
-
-    t = Tables(spark, os.path.join(data_root(), "sf0.01"))
-    pairs = recommend.customer_product_interactions(t.store_orders, t.order_items, t.product_variants).cache()
-    approx = recommend.approx_item_similarity(pairs, t.products).cache()
-    exact_top = recommend.similar_products_all_anchors(pairs, t.products).select("anchor_id", "product_id")
-    recall = approx.join(exact_top, ["anchor_id", "product_id"], "inner").count() / exact_top.count()
-    cos = recommend.item_cosine_similarity(pairs).select(
-        F.col("product_a").alias("anchor_id"), F.col("product_b").alias("product_id"), F.col("cosine").alias("exact")
-    )
-    err = (
-        approx.join(cos, ["anchor_id", "product_id"], "left")
-        .fillna(0.0, ["exact"])
-        .agg(F.avg(F.abs(F.col("cosine") - F.col("exact")))).first()[0]
-    )
-    assert recall >= 0.7
-    assert err <= 0.06
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_most_exact_neighbours_are_found(spark, size):
+    """Sampled candidates keep at least 70% of the exact five nearest, with exact cosines."""
+    t = Tables(spark, os.path.join(data_root(), size))
+    pairs = materialize(recommend.customer_product_interactions(t.store_orders, t.order_items, t.product_variants))
+    found = {(r.anchor_id, r.product_id): r.cosine for r in recommend.approx_item_similarity(pairs, t.products).collect()}
+    bought = pairs.toPandas()
+    (_, user), (items, item) = (np.unique(bought[c], return_inverse=True) for c in ("customer_id", "product_id"))
+    matrix = np.zeros((user.max() + 1, len(items)), np.float32)
+    matrix[user, item] = 1
+    buyers = matrix.sum(0).astype(float)
+    cosines = (matrix.T @ matrix) / np.sqrt(np.outer(buyers, buyers))
+    np.fill_diagonal(cosines, 0)
+    nearest = np.argsort(-cosines.round(12), axis=1, kind="stable")[:, :5]
+    exact = {(int(items[a]), int(items[b])) for a, row in enumerate(nearest) for b in row if cosines[a, b] > 0}
+    place = {int(i): n for n, i in enumerate(items)}
+    assert all(c == pytest.approx(cosines[place[a], place[b]]) for (a, b), c in found.items())
+    assert len(exact & found.keys()) >= 0.7 * len(exact)
