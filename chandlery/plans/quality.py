@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.functions.dates import month_label
@@ -223,6 +223,45 @@ def order_item_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     return j.where((F.col("subtotal_gap") != 0) | (F.col("total_gap") != 0))
 
 
+def outlier_order_review(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders with a total outside the outlier fences, beside what explains it.
+
+    The line with the largest amount (``order_item_id``) is compared with the median
+    quantity and price of all lines of its variant: a high ``quantity_ratio`` means a
+    bulk purchase, a high ``price_ratio`` a wrong or special price, and a
+    ``total_gap`` a total that the lines do not add up to.
+    """
+    fences = fence_values(exact_quantiles(orders, "total", [0.25, 0.75]))
+    o = latest_orders(orders, ["total", "discount_amount"]).withColumnRenamed("id", "order_id")
+    unusual = materialize(o.where(outside(F.col("total").cast("double"), fences)))
+    lines = distinct_lines(items, ["product_variant_id", "quantity", "unit_price", "line_total"])
+    line = F.struct("id", "product_variant_id", "quantity", "unit_price", "line_total")
+    per_order = (
+        lines.join(unusual, "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.sum("line_total").alias("lines_total"), F.max_by(line, F.struct("line_total", -F.col("id"))).alias("main"))
+    )
+    reviewed = materialize(unusual.join(per_order, "order_id", "left").withColumn("product_variant_id", F.col("main.product_variant_id")))
+    # A median keeps one count for each different value, so a variant on very many lines stays small.
+    usual = lines.join(reviewed, "product_variant_id", "left_semi").groupBy("product_variant_id")
+    usual = usual.agg(F.median("quantity").alias("usual_quantity"), F.median("unit_price").alias("usual_price"))
+    lines_total = F.coalesce("lines_total", F.lit(0)).cast("decimal(22,2)")
+
+    def ratio(value: str, divisor: str) -> Column:
+        return F.try_divide(F.col(value).cast("double"), F.col(divisor).cast("double"))
+
+    return reviewed.join(usual, "product_variant_id", "left").select(
+        "order_id",
+        "total",
+        lines_total.alias("lines_total"),
+        (F.col("total") - (lines_total - F.col("discount_amount"))).cast("decimal(23,2)").alias("total_gap"),
+        F.col("main.id").alias("order_item_id"),
+        ratio("main.line_total", "lines_total").alias("line_share"),
+        ratio("main.quantity", "usual_quantity").alias("quantity_ratio"),
+        ratio("main.unit_price", "usual_price").alias("price_ratio"),
+    )
+
+
 def order_payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each order's total against its approved payments."""
     o = latest_orders(orders, ["status", "total"]).withColumnRenamed("id", "order_id")
@@ -297,6 +336,11 @@ def order_item_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFra
     return order_item_reconciliation(t.store_orders, t.order_items)
 
 
+def outlier_order_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return outlier_order_review(t.store_orders, t.order_items)
+
+
 def order_payment_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return order_payment_reconciliation(t.store_orders, t.payments)
@@ -445,3 +489,21 @@ ERP_COLUMNS = {
 }
 
 COLUMN_NULL_PROFILE_SQL = column_null_profile_sql(ERP_COLUMNS)
+
+OUTLIER_ORDER_REVIEW_SQL = f"""
+WITH {LATEST_ORDERS}, {DISTINCT_LINES},
+q AS (SELECT quantile_cont(CAST(total AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(total AS DOUBLE), 0.75) AS q3
+      FROM store_orders),
+x AS (SELECT o.* FROM o, q WHERE CAST(total AS DOUBLE) < q1 - 1.5 * (q3 - q1) OR CAST(total AS DOUBLE) > q3 + 1.5 * (q3 - q1)),
+s AS (SELECT order_id, sum(line_total) AS lines_total FROM l GROUP BY order_id),
+main AS (SELECT * FROM l QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY line_total DESC, id) = 1),
+m AS (SELECT product_variant_id, median(CAST(quantity AS DOUBLE)) AS quantity, median(CAST(unit_price AS DOUBLE)) AS price
+      FROM l GROUP BY product_variant_id)
+SELECT x.id AS order_id, x.total, coalesce(s.lines_total, 0) AS lines_total,
+       x.total - (coalesce(s.lines_total, 0) - x.discount_amount) AS total_gap, main.id AS order_item_id,
+       CAST(main.line_total AS DOUBLE) / nullif(CAST(s.lines_total AS DOUBLE), 0) AS line_share,
+       CAST(main.quantity AS DOUBLE) / nullif(m.quantity, 0) AS quantity_ratio,
+       CAST(main.unit_price AS DOUBLE) / nullif(m.price, 0) AS price_ratio
+FROM x LEFT JOIN s ON s.order_id = x.id LEFT JOIN main ON main.order_id = x.id
+LEFT JOIN m ON m.product_variant_id = main.product_variant_id
+"""

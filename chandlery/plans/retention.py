@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chandlery.functions.dates import seconds_between
+from chandlery.functions.dates import month_label, month_start, seconds_between
+from chandlery.operators.calendar import month_sequence
 from chandlery.operators.orders import latest_orders
 from chandlery.plans.sql_common import LATEST_ORDERS
 from chandlery.session import materialize
@@ -84,10 +85,44 @@ def customer_segments(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     return grouped.join(F.broadcast(names), "prediction").select(*figures.columns, "segment")
 
 
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """How many customers won in each month buy again in the months after, and what they spend.
+
+    A customer belongs to the month of their first order. Every cohort has a row for
+    each month up to that of the newest order of all, also for months without orders:
+    ``cohort, months_since, customers, active, retention, revenue``.
+    """
+    o = latest_orders(orders, ["customer_id", "placed_at", "total"])
+    monthly = o.groupBy("customer_id", month_start("placed_at").alias("month")).agg(F.sum("total").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    # A few thousand rows at most: months times months.
+    active = materialize(
+        monthly.withColumn("cohort", first)
+        .groupBy("cohort", "month")
+        .agg(F.count(F.lit(1)).alias("active"), F.sum("revenue").alias("revenue"))
+    )
+    newest = active.agg(F.max("month")).first()[0]
+    months = F.explode(month_sequence(F.col("cohort"), F.lit(newest).cast("date"))).alias("month")
+    grid = active.where("month = cohort").select("cohort", F.col("active").alias("customers"), months)
+    found = F.coalesce("active", F.lit(0))
+    return grid.join(active, ["cohort", "month"], "left").select(
+        month_label("cohort").alias("cohort"),
+        F.months_between("month", "cohort").cast("int").alias("months_since"),
+        "customers",
+        found.alias("active"),
+        (found / F.col("customers")).alias("retention"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+    )
+
+
 def repeat_purchase_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_purchase_interval(Tables(spark, data_dir).store_orders)
 
 
+def customer_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_cohort_retention(Tables(spark, data_dir).store_orders)
+
+
 def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_segments(Tables(spark, data_dir).store_orders)
 
@@ -102,3 +137,21 @@ g AS (
 SELECT customer_id, count(*) AS orders, max(placed_at) AS last_placed_at, median(seconds) / 86400 AS median_days
 FROM g GROUP BY customer_id HAVING count(*) > 1
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {LATEST_ORDERS},
+c AS (SELECT customer_id, date_trunc('month', min(placed_at)) AS cohort FROM o GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS customers FROM c GROUP BY cohort),
+grid AS (
+    SELECT cohort, customers, unnest(generate_series(CAST(cohort AS TIMESTAMP),
+        (SELECT CAST(date_trunc('month', max(placed_at)) AS TIMESTAMP) FROM o), INTERVAL 1 MONTH)) AS month
+    FROM sizes
+)
+SELECT strftime(g.cohort, '%Y-%m') AS cohort, CAST(date_diff('month', g.cohort, g.month) AS INTEGER) AS months_since,
+    any_value(g.customers) AS customers, count(DISTINCT s.customer_id) AS active,
+    count(DISTINCT s.customer_id) / any_value(g.customers) AS retention, coalesce(sum(s.total), 0) AS revenue
+FROM grid g
+LEFT JOIN (SELECT o.customer_id, o.total, o.placed_at, c.cohort FROM o JOIN c USING (customer_id)) s
+    ON s.cohort = g.cohort AND date_trunc('month', s.placed_at) = g.month
+GROUP BY g.cohort, g.month
+"""
