@@ -2,34 +2,30 @@
 
 The feed may bring exact repeats, late rows for any past day and newer
 versions of an order (for instance a later cancellation with another total).
-The latest version of every order id lives in Spark's state store, keyed by
-id and distributed with it. When a newer version arrives, the operator emits
-a retraction of the old version's (day, channel, 1, total) and the addition
-of the new one; repeats and older versions emit nothing. Each micro-batch
-adds its deltas to the daily table, which is bounded by days x channels.
+Each micro-batch stores the orders whose newest version it changed, beside the
+version they had before. The daily table then loses the old version's
+(day, channel, 1, total) and gains the new one's; repeats and older versions
+change nothing. The daily table is bounded by days x channels. Only the orders
+of a micro-batch are looked up among the stored versions.
 Money is carried as whole cents, so sums stay exact.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chandlery.sources.tables import table_path
-from chandlery.streaming.sinks import merge_small_table, parquet_stream, read_small_table, stream_root
-
-# The state function runs in Python workers; shipping this module by value
-# means executors need only pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from chandlery.streaming.sinks import (
+    append_batch,
+    committed_batches,
+    merge_small_table,
+    parquet_stream,
+    read_small_table,
+    stream_root,
+)
 
 DELTA_SCHEMA = "day int, channel string, orders long, cents long"
-STATE_SCHEMA = "upd long, day int, channel string, cents long"
 EPOCH = "1970-01-01 00:00:00"
 
 
@@ -45,26 +41,27 @@ def _keyed_versions(orders: DataFrame) -> DataFrame:
     )
 
 
-def latest_version_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit retract/add rows when an order's newest version changes."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["upd"].idxmax()]
-        if best is None or row["upd"] > best["upd"]:
-            best = row
-    if best is None:
-        return
-    out = []
-    if state.exists:
-        upd, day, channel, cents = state.get
-        if best["upd"] <= upd:
-            return
-        out.append((day, channel, -1, -cents))
-    out.append((int(best["day"]), best["channel"], 1, int(best["cents"])))
-    state.update((int(best["upd"]), int(best["day"]), best["channel"], int(best["cents"])))
-    yield pd.DataFrame(out, columns=["day", "channel", "orders", "cents"])
+def _changed_orders(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Orders whose newest version is in ``batch``: ``id``, that version as ``new``
+    and the newest one of ``stored`` as ``old``, null for an order not seen before."""
+    version = F.struct("upd", "day", "channel", "cents")
+    newest = batch.groupBy("id").agg(F.max(version).alias("new"))
+    unseen = F.lit(None).cast(newest.schema["new"].dataType)
+    if stored is None:
+        return newest.withColumn("old", unseen)
+    again = stored.join(newest.select(F.col("id").alias("own")), F.col("id").eqNullSafe(F.col("own")), "left_semi")
+    seen = again.select("id", unseen.alias("new"), F.col("new").alias("old"))
+    both = newest.withColumn("old", unseen).unionByName(seen).groupBy("id").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    return both.where(F.col("old").isNull() | (F.col("new.upd") > F.col("old.upd")))
+
+
+def _daily_deltas(changed: DataFrame) -> DataFrame:
+    """What changed orders add to the daily table and take from it."""
+    added = changed.select("new.day", "new.channel", F.lit(1).alias("orders"), "new.cents")
+    taken = changed.where(F.col("old").isNotNull()).select(
+        "old.day", "old.channel", F.lit(-1).alias("orders"), (-F.col("old.cents")).alias("cents")
+    )
+    return added.unionByName(taken)
 
 
 def start_orders_daily_revenue(
@@ -76,16 +73,18 @@ def start_orders_daily_revenue(
     with the same ``root`` resumes from its checkpoint.
     """
     versions = _keyed_versions(parquet_stream(spark, source, max_files_per_trigger))
-    deltas = versions.groupBy("id").applyInPandasWithState(
-        latest_version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch's retractions and additions to the daily table."""
-        merge_small_table(batch, f"{root}/daily", batch_id, ["day", "channel"], ["orders", "cents"], "orders")
+        """Store one micro-batch's changed orders and correct the daily table."""
+        session = batch.sparkSession
+        earlier = [f"{root}/versions/batch={b}" for b in committed_batches(session, f"{root}/daily") if b < batch_id]
+        stored = session.read.parquet(*earlier) if earlier else None
+        append_batch(_changed_orders(batch, stored), f"{root}/versions", batch_id)
+        deltas = _daily_deltas(session.read.parquet(f"{root}/versions/batch={batch_id}"))
+        merge_small_table(deltas, f"{root}/daily", batch_id, ["day", "channel"], ["orders", "cents"], "orders")
 
     return (
-        deltas.writeStream.foreachBatch(merge)
+        versions.writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -63,6 +63,29 @@ def test_orders_daily_revenue_late_rows_versions_and_restart(spark):
     assert sorted((str(r.date), r.channel, r.orders, str(r.revenue)) for r in S.read_orders_daily_revenue(spark, root).collect()) == got
 
 
+def test_orders_daily_revenue_follows_an_order_through_many_batches_without_python_rows(spark, capsys):
+    base = tempfile.mkdtemp(prefix="stream-")
+    src, root = os.path.join(base, "orders"), os.path.join(base, "state")
+    os.makedirs(src)
+    days = ["2024-03-01", "2024-03-02", "2024-03-03"]
+    # Each batch has one newer version of order 1, beside an older one that must not count, and a new order.
+    batches = [
+        [_order(1, "pos", f"{n + 1}.00", f"{day} 10:00:00", f"{day} 12:00:00"),
+         _order(1, "pos", "50.00", f"{day} 10:00:00", "2024-02-01 00:00:00"),
+         _order(n + 2, "pos", "10.00", f"{day} 10:00:00", f"{day} 10:00:00")]
+        for n, day in enumerate(days)
+    ]
+    _write_batches(spark, batches, ORDERS_SCHEMA, src)
+    query = S.start_orders_daily_revenue(spark, src + "/*", root, max_files_per_trigger=1)
+    query.awaitTermination()
+    got = sorted((str(r.date), r.orders, str(r.revenue)) for r in S.read_orders_daily_revenue(spark, root).collect())
+    assert got == [(days[0], 1, "10.00"), (days[1], 1, "10.00"), (days[2], 2, "13.00")]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan or "FileScan parquet" in plan
+    assert "Pandas" not in plan
+
+
 def test_order_items_monthly_units_counts_repeats_once(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     src, root = os.path.join(base, "items"), os.path.join(base, "state")
