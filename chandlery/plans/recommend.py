@@ -48,11 +48,15 @@ def item_cosine_similarity(pairs: DataFrame) -> DataFrame:
     )
 
 
+class UnknownAnchor(ValueError):
+    """No product has the anchor's name, or nobody bought the anchor."""
+
+
 def resolve_anchor(products: DataFrame, product_name: str) -> int:
     """The lowest product id carrying ``product_name``; fails if there is none."""
     row = products.where(F.col("name") == product_name).agg(F.min("id").alias("id")).first()
     if row is None or row["id"] is None:
-        raise ValueError(f"no product named {product_name!r}")
+        raise UnknownAnchor(f"no product named {product_name!r}")
     return int(row["id"])
 
 
@@ -66,7 +70,7 @@ def similar_products_by_id(pairs: DataFrame, products: DataFrame, anchor_id: int
     buyers = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     anchor_buyers = pairs.where(F.col("product_id") == anchor_id).select("customer_id")
     if anchor_buyers.limit(1).count() == 0:
-        raise ValueError(f"product {anchor_id} has no buyer")
+        raise UnknownAnchor(f"product {anchor_id} has no buyer")
     n_anchor = buyers.where(F.col("product_id") == anchor_id).select("n").scalar()
     shared = pairs.join(anchor_buyers, "customer_id", "inner").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("shared")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chandlery.operators.orders import distinct_lines, latest_orders
 from chandlery.plans.customers import customer_profit_top, loyal_customers
 from chandlery.plans.forecast import DEFAULT_PRODUCT, product_demand_forecast
-from chandlery.plans.recommend import DEFAULT_ANCHOR, customer_product_interactions, similar_products
+from chandlery.plans.recommend import DEFAULT_ANCHOR, UnknownAnchor, customer_product_interactions, similar_products
 from chandlery.plans.sales import category_sales, monthly_revenue_by_channel, return_loss_by_product, sales_kpis
 from chandlery.plans.weekday import weekday_sales
 from chandlery.session import job_folder, materialize
@@ -122,7 +122,12 @@ def dashboard_sections(
     ).scalar()
     score = summary.select(F.struct(F.round("mae", 2).alias("mae"), "forecast_sum").alias("s")).scalar()
     pairs = customer_product_interactions(orders, items, variants)
-    recommendation = similar_products(pairs, products, anchor_name).agg(
+    try:
+        neighbours = similar_products(pairs, products, anchor_name)
+    except UnknownAnchor:
+        # The other sections do not depend on the anchor; its list stays empty.
+        neighbours = t.spark.createDataFrame([], "rank int, product_name string, cosine double")
+    recommendation = neighbours.agg(
         F.sort_array(F.collect_list(F.struct("rank", "product_name", "cosine"))).alias("a")
     ).select(
         F.struct(

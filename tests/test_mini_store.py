@@ -112,3 +112,16 @@ def test_dashboard_sections_round_trip(t, tmp_path):
     doc = json.loads(open(glob.glob(out + "/*.json")[0], encoding="utf-8").read())
     assert len(doc) == 9
     assert doc["kpis"]["revenue"] == 345.0 and doc["most_profitable_customers"]["profit"] == [77.0, 56.0, 41.0]
+
+
+def test_dashboard_keeps_its_other_sections_without_the_anchor(t):
+    from chandlery.plans import report
+
+    known = report.sales_dashboard_report(t, product_name="A", anchor_name="B").first()
+    row = report.sales_dashboard_report(t, product_name="A", anchor_name="no such product").first()
+    assert (row.recommendation.anchor, row.recommendation.neighbours, row.recommendation.similarities) == ("no such product", [], [])
+    assert row[:-1] == known[:-1]
+    with pytest.raises(ValueError):
+        recommend.similar_products(
+            recommend.customer_product_interactions(t.store_orders, t.order_items, t.product_variants), t.products, "no such product"
+        )
