@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import sys
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,22 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return [words[i] for i in at.tolist()], codes, np.cumsum(np.concatenate(counts))
 
 
+def counted_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of each text's different words, ascending, and how often it has them.
+
+    Words are those of ``split_words``.
+    """
+    lowered = pc.utf8_lower(pc.fill_null(texts, ""))
+    bounds = np.concatenate([[0], np.cumsum(pc.utf8_length(lowered).to_numpy(zero_copy_only=False))]).astype(np.int64)
+    for low, high in pieces(bounds, SPLIT_AT_ONCE):
+        joined = "".join(lowered.slice(low, high - low).to_pylist())
+        own = bounds[low : high + 1] - bounds[low]
+        hashes, starts, _ = word_hashes(_character_codes()[np.frombuffer(joined.encode("utf-32-le"), np.uint32)], own)
+        places = np.searchsorted(starts, own).tolist()
+        for first, end in zip(places, places[1:]):
+            yield np.unique(hashes[first:end], return_counts=True)
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The integers of many ranges, end to end."""
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))

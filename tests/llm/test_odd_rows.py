@@ -88,3 +88,18 @@ def test_search_over_many_blocks_equals_scores_one_by_one(spark, monkeypatch):
         ranked = sorted(range(len(texts)), key=lambda d: (-round(score(bags[q], bags[d]), 9), d))
         expected |= {(q, i + 1): d for i, d in enumerate(ranked[:10])}
     assert found == expected
+
+
+def test_search_in_parts_reads_the_texts_once(spark, tmp_path, monkeypatch):
+    draw = np.random.default_rng(9)
+    texts = [" ".join(f"w{i}" for i in draw.zipf(1.3, int(draw.integers(1, 40))) % 900) for _ in range(600)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5).write.parquet(f"{tmp_path}/documents")
+    documents = spark.read.parquet(f"{tmp_path}/documents")
+    queries = documents.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    at_once = sorted(text_search.search(documents, queries).collect())
+    monkeypatch.setattr(text_search, "FIRST_DOCUMENTS", 20)
+    monkeypatch.setattr(text_search, "COMMON_WORDS", 15)
+    monkeypatch.setattr(text_search, "QUERY_BLOCK", 5)
+    in_parts = text_search.search(documents, queries)
+    assert sorted(in_parts.collect()) == at_once and len(at_once) > 100
+    assert not [f for f in in_parts.inputFiles() if str(tmp_path) in f]
