@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chandlery.functions.dates import month_from_label, month_start, seconds_between
-from chandlery.operators.orders import distinct_lines, latest_orders, order_lines
+from chandlery.operators.orders import distinct_lines, order_lines
 from chandlery.plans.export_load import LoadRejected, export_load_validated
 from chandlery.plans.stock import movements
 from chandlery.session import job_folder, materialize
@@ -189,6 +189,13 @@ def purchase_proposal(
 # ---------------------------------------------------------------- references of stock movements
 
 
+def _referred_to(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among the single column of ``ids``. Only the
+    ids are held in memory; the rows, which may be many more, stream past them."""
+    ids = ids.toDF(column).distinct()
+    return rows.join(ids.hint("shuffle_hash"), column, "left_semi")
+
+
 def stock_movement_reference_check(
     lines: DataFrame, files: DataFrame, orders: DataFrame, items: DataFrame, return_items: DataFrame
 ) -> DataFrame:
@@ -196,24 +203,38 @@ def stock_movement_reference_check(
     those whose id exists or does not, and those that exist but concern other
     variants. Unknown tables have only the first two counts.
 
-    Equal references are counted once before any join, so those without an id never meet in one task.
+    Equal references are counted once before any join, so those without an id never meet
+    in one task. The other tables are first cut down to the rows that movements refer to.
     """
-    sold = distinct_lines(items, ["product_variant_id"])
+    reference = ["reference_table", "reference_id"]
+    moved = materialize(movements(lines, [*reference, "product_variant_id"]).groupBy(*reference, "product_variant_id").count())
+
+    def wanted(table: str) -> DataFrame:
+        return moved.where(F.col("reference_table") == table).select(F.col("reference_id").alias("id"))
+
     bought = purchasing_table(files, "purchase_order_items", id="long", product_variant_id="long")
     received = purchasing_table(files, "goods_receipt_items", id="long", purchase_order_item_id="long")
+    received = _referred_to(received, "id", wanted("goods_receipt_items"))
+    returned = _referred_to(return_items, "id", wanted("return_items"))
+    returned = returned.select(F.col("id").alias("return_id"), F.col("order_item_id").alias("id"))
+    sold = distinct_lines(
+        _referred_to(items, "id", wanted("order_items").union(returned.select("id"))), ["product_variant_id"], by="id"
+    )
+    sold_in_orders = distinct_lines(_referred_to(items, "order_id", wanted("orders")), ["product_variant_id"])
     known = {
-        "orders": (latest_orders(orders, ["id"]), sold.select(F.col("order_id").alias("id"), "product_variant_id")),
+        "orders": (
+            _referred_to(orders, "id", wanted("orders")),
+            sold_in_orders.select(F.col("order_id").alias("id"), "product_variant_id"),
+        ),
         "order_items": (sold, sold.select("id", "product_variant_id")),
         "return_items": (
-            return_items,
-            return_items.select(F.col("id").alias("return_id"), F.col("order_item_id").alias("id"))
-            .join(sold, "id")
-            .select(F.col("return_id").alias("id"), "product_variant_id"),
+            returned.select(F.col("return_id").alias("id")),
+            returned.join(sold, "id").select(F.col("return_id").alias("id"), "product_variant_id"),
         ),
         "goods_receipt_items": (
             received,
             received.select(F.col("id").alias("receipt_id"), F.col("purchase_order_item_id").alias("id"))
-            .join(bought, "id")
+            .join(_referred_to(bought, "id", received.select("purchase_order_item_id")), "id")
             .select(F.col("receipt_id").alias("id"), "product_variant_id"),
         ),
     }
@@ -225,8 +246,6 @@ def stock_movement_reference_check(
         ids = own_ids if ids is None else ids.union(own_ids)
         variants = own_variants if variants is None else variants.union(own_variants)
 
-    reference = ["reference_table", "reference_id"]
-    moved = movements(lines, [*reference, "product_variant_id"]).groupBy(*reference, "product_variant_id").count()
     checked = moved.join(ids.distinct(), reference, "left").join(
         variants.distinct(), [*reference, "product_variant_id"], "left"
     )

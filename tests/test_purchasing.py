@@ -145,3 +145,16 @@ def test_references_of_movements(spark):
         "orders": (4, 1, 2, 1, 1), "order_items": (2, 0, 2, 0, 1), "return_items": (2, 0, 2, 0, 1),
         "goods_receipt_items": (2, 0, 1, 1, 0), "Orders": (1, 0, None, None, None), None: (2, 1, None, None, None),
     }
+
+
+def test_only_rows_that_movements_refer_to_are_compared(spark):
+    orders, items = sales(spark, [(i, 100, 1, "2024-01-01") for i in range(1, 500)])
+    returns = spark.createDataFrame([(i, 10 * i) for i in range(1, 500)], "id long, order_item_id long")
+    files = frame(spark, {"purchase_order_items-1.csv": "id,product_variant_id\n", "goods_receipt_items-1.csv": "id,purchase_order_item_id\n"})
+    refs = ["orders,7", "order_items,70", "return_items,7"]
+    lines = export(spark, [f"{i},100,1,sale,1,{ref},,,2024-01-01 00:00:00,2024-01-01 00:00:00" for i, ref in enumerate(refs)])
+    result = purchasing.stock_movement_reference_check(lines, files, orders, items, returns)
+    assert {r["reference_table"]: r["found"] for r in result.collect()} == dict.fromkeys(["orders", "order_items", "return_items"], 1)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    # The ids that movements name are the side held in memory, not the sales.
+    assert "ShuffledHashJoin" in plan and "LeftSemi, BuildRight" in plan
