@@ -104,8 +104,8 @@ def contained_items(
     if sketches.count() <= BROADCAST_SKETCH_ROWS:
         sketches = F.broadcast(sketches)
 
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words"))
-    probes = texts.select(
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    probes = texts.withColumn("words", _words("text")).select(
         "doc_id", "text_hash", F.size("words").alias("n_words"), F.explode(_all_shingles(lengths, HASHED)).alias("hash")
     )
     candidates = stored(
@@ -117,11 +117,12 @@ def contained_items(
         "benchmark-candidates",
     )
 
-    suspects = candidates.select("doc_id", "text_hash").distinct()
+    suspects = small_side(stored(candidates.select("doc_id", "text_hash").distinct(), "benchmark-suspects"))
     same_document = F.col("t.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("t.text_hash") == F.col("s.text_hash"))
     found = (
         texts.alias("t")
         .join(suspects.alias("s"), same_document, "left_semi")
+        .withColumn("words", _words("text"))
         .select("doc_id", "text_hash", F.explode(F.array_distinct(_all_shingles(lengths, JOINED))).alias("shingle"))
         .join(shingled, "shingle")
         .groupBy("doc_id", "text_hash", "item")
@@ -142,6 +143,8 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, min_containment: f
     leaks = contained_items(documents, items, min_containment).select(
         F.col("doc_id").alias("_leak_id"), F.col("text_hash").alias("_leak_hash")
     ).distinct()
+    # Few documents hold an item: their ids go to the texts, which then need no shuffle.
+    leaks = small_side(stored(leaks, "benchmark-leaks"))
     held = documents["doc_id"].eqNullSafe(leaks["_leak_id"]) & (F.xxhash64(documents["text"]) == leaks["_leak_hash"])
     return documents.join(leaks, held, "left_anti")
 

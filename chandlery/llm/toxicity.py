@@ -41,6 +41,8 @@ HIDDEN = 12
 BATCH = 256
 EPOCHS = 4
 LEARNING_RATE = 0.01
+# Words whose vectors are made together, at some four hundred bytes of memory each.
+WORDS_AT_ONCE = 20_000
 # Windows scored at a time.
 SCORED_AT_ONCE = 2048
 # Characters of text whose words are looked up together.
@@ -112,9 +114,15 @@ class ToxicityNetwork:
         rows, groups, owner, share = features
         if not len(rows):
             return np.zeros((0, WORD_SIZE + CHARACTER_SIZE), np.float32)
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        means = np.add.reduceat(self.w["groups"][groups], starts) * share[:, None]
-        return np.concatenate([self.w["words"][rows], means], axis=1)
+        starts = np.append(np.flatnonzero(np.diff(owner, prepend=-1)), len(groups))
+        found = np.empty((len(rows), WORD_SIZE + CHARACTER_SIZE), np.float32)
+        for low in range(0, len(rows), WORDS_AT_ONCE):
+            some = slice(low, min(low + WORDS_AT_ONCE, len(rows)))
+            first, end = starts[some.start], starts[some.stop]
+            sums = np.add.reduceat(self.w["groups"][groups[first:end]], starts[some] - first)
+            found[some, :WORD_SIZE] = self.w["words"][rows[some]]
+            found[some, WORD_SIZE:] = sums * share[some, None]
+        return found
 
     # The network on windows: at[window, step] is a row of vectors, live tells real words from filling.
 
@@ -240,12 +248,11 @@ def _particular(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return (counts[:, 1] - expected) / np.sqrt(expected + 1)
 
 
-def train(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicityNetwork:
-    """Fit a network on labelled texts with Adam. Texts that occur twice count once.
-
-    Where all labels are equal, or no text has words, there is nothing to tell
-    apart: the network then knows no words, and its scores mean nothing."""
-    rng = np.random.default_rng(seed)
+def _examples(texts: list[str | None], toxic: list[int], seed: int, rng: np.random.Generator) -> tuple | None:
+    """What a network is trained on: an untrained network, the words' features
+    and where each word's character groups start, the words at all positions,
+    the windows, their labels, and which of them training starts with. None where
+    nothing can be learned."""
     once = dict(zip(texts, toxic))
     texts, toxic = list(once), np.array(list(once.values()), np.int64)
     words, codes, ends = split_words(pa.array(texts, pa.string()))
@@ -255,7 +262,7 @@ def train(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicityN
     groups = groups.astype(np.int32)
     first = np.searchsorted(owner, np.arange(len(words) + 1))
     if not len(codes) or len(set(toxic.tolist())) < 2:
-        return ToxicityNetwork(np.zeros(0, object), np.zeros(0, np.uint32), seed)
+        return None
     with_word = _document_counts(codes, document, toxic, len(words))
     with_group = np.zeros((len(different_groups), 2), np.int64)
     for low in range(0, len(texts), 200):  # some documents at a time, to save memory
@@ -282,7 +289,19 @@ def train(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicityN
         windows += own
         labels += [label] * len(own)
         used.append(rng.permutation(len(own)) < (len(own) if label else CLEAN_WINDOWS))
-    windows, labels, used = np.array(windows), np.array(labels, np.float32), np.concatenate(used)
+    return net, features, first, codes, np.array(windows), np.array(labels, np.float32), np.concatenate(used)
+
+
+def train(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicityNetwork:
+    """Fit a network on labelled texts with Adam. Texts that occur twice count once.
+
+    Where all labels are equal, or no text has words, there is nothing to tell
+    apart: the network then knows no words, and its scores mean nothing."""
+    rng = np.random.default_rng(seed)
+    examples = _examples(texts, toxic, seed, rng)
+    if examples is None:
+        return ToxicityNetwork(np.zeros(0, object), np.zeros(0, np.uint32), seed)
+    net, features, first, codes, windows, labels, used = examples
     mean = {k: np.zeros_like(v) for k, v in net.w.items()}
     square = {k: np.zeros_like(v) for k, v in net.w.items()}
     # Small samples get more passes, so that the network takes enough steps.
